@@ -15,3 +15,8 @@ def number_or_null(column: str | Column) -> Column:
     """The value when it is a number, else NULL, so min/max/avg skip NaN as well as NULL."""
     c = F.col(column) if isinstance(column, str) else column
     return F.when(is_number(c), c)
+
+
+def row_total() -> Column:
+    """Count of rows, repeats included (``count(*)``)."""
+    return F.count(F.lit(1))

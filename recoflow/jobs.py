@@ -14,9 +14,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from recoflow.operators.checks import ALERT_SCHEMA
-from recoflow.plans import core
+from recoflow.plans import approx, business, core, graph, outlets, quality, segments, volume
+from recoflow.sources.history import merge_history
+from recoflow.sources.keyed import read_keyed_table, upsert_keyed_table
 from recoflow.sources.sinks import export_violations, overwrite_partitions, read_partitioned
-from recoflow.sources.tables import Tables
+from recoflow.sources.tables import Tables, table_path, typed_read_recommendations
 
 
 def latest_update(recs: DataFrame) -> dt.date | None:
@@ -112,3 +114,353 @@ def run_data_quality_checks(spark: SparkSession, data_dir: str, alerts_path: str
     checks = core.data_quality_violations(t.recommendations, t.product_slim, t.products, day)
     alerts = core.data_quality_alerts(t.recommendations, t.product_slim, t.products, day)
     return publish_check_results(spark, checks, alerts, alerts_path, exports_path)
+
+
+# ---------------------------------------------------------------------------------------------
+# Reports, checks and derived tables. Each reads the tables of ``data_dir`` and returns a lazy
+# DataFrame; the ones with storage steps publish when given an output path.
+# ---------------------------------------------------------------------------------------------
+
+
+
+def _span(tables: Tables):
+    row = tables.recommendations.agg(F.min("LAST_UPDATE"), F.max("LAST_UPDATE")).first()
+    return row[0], row[1]
+
+
+def daily_recommendation_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, outlets, groups, products and mean rating per update day."""
+    return volume.daily_recommendation_volume(Tables(spark, data_dir).recommendations)
+
+
+def rating_stats_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating statistics per raw model label."""
+    return volume.rating_stats_by_model(Tables(spark, data_dir).recommendations)
+
+
+def top_groups_per_business(spark: SparkSession, data_dir: str, as_of=None, days: int = core.DEFAULT_DAYS,
+                            n: int = 5) -> DataFrame:
+    """The product groups reaching most outlets per business over the recent window."""
+    t = Tables(spark, data_dir)
+    return business.top_groups_per_business(t.recommendations, t.hpid_info, _run_day(t, as_of), days, n)
+
+
+def poc_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All distinct rows of each outlet's latest update day."""
+    return outlets.poc_latest_snapshot(Tables(spark, data_dir).recommendations)
+
+
+def poc_recommendation_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products added, dropped and kept between consecutive snapshots of each outlet."""
+    return outlets.poc_recommendation_churn(Tables(spark, data_dir).recommendations)
+
+
+def pocs_current(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Latest version of each outlet; upserted into a table keyed by poc_code when given a path."""
+    result = outlets.pocs_current(Tables(spark, data_dir).pocs)
+    if output_path is None:
+        return result
+    upsert_keyed_table(spark, result, output_path, ["poc_code"], outlets.latest_poc_order())
+    return read_keyed_table(spark, output_path)
+
+
+def pocs_history(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Validity intervals of outlet versions; merged into a history table when given a path."""
+    t = Tables(spark, data_dir)
+    if output_path is None:
+        return outlets.pocs_history(t.pocs)
+    merge_history(spark, t.pocs, output_path)
+    return read_keyed_table(spark, output_path)
+
+
+def recommendations_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily rows and outlets per current outlet channel."""
+    t = Tables(spark, data_dir)
+    return outlets.recommendations_by_channel(t.recommendations, t.pocs)
+
+
+def supplemental_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """reason, campaign and rank from each row's JSON text."""
+    return business.supplemental_parsed(Tables(spark, data_dir).recommendations)
+
+
+def campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, outlets and reasons per update day and campaign."""
+    return business.campaign_reach(Tables(spark, data_dir).recommendations)
+
+
+def quantity_by_group_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggested units per update day and product group."""
+    return volume.quantity_by_group_day(Tables(spark, data_dir).recommendations)
+
+
+def top_pocs_by_volume(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The outlets with most rows and their share of all rows."""
+    return volume.top_pocs_by_volume(Tables(spark, data_dir).recommendations, n)
+
+
+def volume_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update days whose volume is far from the previous four weeks."""
+    return volume.volume_anomaly_days(Tables(spark, data_dir).recommendations)
+
+
+def hpid_business_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dimension rows of product groups listed under several business values."""
+    return quality.hpid_business_conflicts(Tables(spark, data_dir).hpid_info)
+
+
+def group_description_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Descriptions of recommendation group names that carry several."""
+    return quality.group_description_conflicts(Tables(spark, data_dir).recommendations)
+
+
+def product_slim_freshness(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Slim product rows loaded on the run day, and whether the list is stale."""
+    t = Tables(spark, data_dir)
+    return quality.product_slim_freshness(t.product_slim, _run_day(t, as_of))
+
+
+def pocs_freshness(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Outlet versions recorded on the run day, and whether the master is stale."""
+    t = Tables(spark, data_dir)
+    return outlets.pocs_freshness(t.pocs, _run_day(t, as_of))
+
+
+def recommendation_freshness_series(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """The daily freshness check for every day of a range (default: the table's span)."""
+    t = Tables(spark, data_dir)
+    if start is None or end is None:
+        first, last = _span(t)
+        start, end = start or first, end or last
+    return quality.recommendation_freshness_series(t.recommendations, start, end)
+
+
+def recommendation_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct recommendation rows delivered more than once, with their copies."""
+    return quality.recommendation_exact_duplicates(Tables(spark, data_dir).recommendations)
+
+
+def dedup_recommendations(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """One copy of each distinct recommendation row; stored by LAST_UPDATE when given a path."""
+    result = quality.dedup_recommendations(Tables(spark, data_dir).recommendations)
+    return _publish(result, output_path, ["LAST_UPDATE"])
+
+
+def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, NULLs, NaNs and distinct values of every recommendation column."""
+    return quality.column_null_profile(Tables(spark, data_dir).recommendations)
+
+
+def created_after_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per update day, rows created after their update day."""
+    return volume.created_after_update(Tables(spark, data_dir).recommendations)
+
+
+def recommendation_quarantine(spark: SparkSession, data_dir: str, usable_path: str | None = None,
+                              quarantine_path: str | None = None) -> DataFrame:
+    """Quarantined rows with their reason; with paths, usable rows are stored by LAST_UPDATE
+    and quarantined rows (with reason) in their own table, both replacing only the days
+    present, so a rerun after a stop leaves the same tables as one clean run."""
+    usable, quarantined = quality.split_quarantine(Tables(spark, data_dir).recommendations)
+    if usable_path is None or quarantine_path is None:
+        return quarantined
+    overwrite_partitions(usable, usable_path, ["LAST_UPDATE"])
+    return _publish(quarantined, quarantine_path, ["LAST_UPDATE"])
+
+
+def business_daily_summary(spark: SparkSession, data_dir: str, as_of=None, days: int = core.DEFAULT_DAYS) -> DataFrame:
+    """Per creation day and business over the recent window: rows, outlets, groups, rating."""
+    t = Tables(spark, data_dir)
+    return business.business_daily_summary(t.recommendations, t.hpid_info, _run_day(t, as_of), days)
+
+
+def update_lag_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per update day and days between creation and update."""
+    return volume.update_lag_distribution(Tables(spark, data_dir).recommendations)
+
+
+def rating_histogram_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per type and tenth of the rating range."""
+    return volume.rating_histogram_by_type(Tables(spark, data_dir).recommendations)
+
+
+def rating_range_per_poc_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest and highest numeric rating per outlet and update day."""
+    return volume.rating_range_per_poc_day(Tables(spark, data_dir).recommendations)
+
+
+def active_pocs_without_recommendations(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Active outlets with no recommendation on the run day."""
+    t = Tables(spark, data_dir)
+    return outlets.active_pocs_without_recommendations(t.pocs, t.recommendations, _run_day(t, as_of))
+
+
+def all_checks_daily(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Alert rows of every failing check of the tables for the run day."""
+    t = Tables(spark, data_dir)
+    return quality.all_checks_alerts(t.recommendations, t.product_slim, t.products, t.pocs, t.hpid_info,
+                                     _run_day(t, as_of))
+
+
+def run_all_checks(spark: SparkSession, data_dir: str, alerts_path: str, exports_path: str,
+                   as_of=None) -> list[str]:
+    """The daily job over every check: store alerts and export the failing checks' rows."""
+    t = Tables(spark, data_dir)
+    day = _run_day(t, as_of)
+    results = quality.all_check_results(t.recommendations, t.product_slim, t.products, t.pocs, t.hpid_info, day)
+    alerts = quality.alerts_from_results(results, day)
+    return publish_check_results(spark, results, alerts, alerts_path, exports_path)
+
+
+def model_rating_trailing_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-day trailing mean rating per normalised model label and update day."""
+    return volume.model_rating_trailing_mean(Tables(spark, data_dir).recommendations)
+
+
+def poc_product_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last day, snapshot days and rows per outlet and product."""
+    return outlets.poc_product_tenure(Tables(spark, data_dir).recommendations)
+
+
+def zone_segment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, outlets and mean rating by current zone and segment with subtotals."""
+    t = Tables(spark, data_dir)
+    return outlets.zone_segment_rollup(t.recommendations, t.pocs)
+
+
+def daily_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of each recommendation type per update day, side by side."""
+    return volume.daily_type_mix(Tables(spark, data_dir).recommendations)
+
+
+def hpid_info_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product groups listed more than once in the group dimension."""
+    return quality.hpid_info_duplicate_keys(Tables(spark, data_dir).hpid_info)
+
+
+def products_duplicate_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SKUs with several rows in the product master, and their distinct versions."""
+    return quality.products_duplicate_skus(Tables(spark, data_dir).products)
+
+
+def sku_group_dependency_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product rows of SKUs listed under several product groups."""
+    return quality.sku_group_dependency_violations(Tables(spark, data_dir).products)
+
+
+def product_slim_current(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Latest load of each product id; upserted into a table keyed by pid when given a path
+    (rows with a NULL pid are kept aside in ``<output_path>_null_pid``)."""
+    t = Tables(spark, data_dir)
+    result = business.product_slim_current(t.product_slim)
+    if output_path is None:
+        return result
+    upsert_keyed_table(spark, result, output_path, ["pid"], business.latest_load_order())
+    t.product_slim.where(F.col("pid").isNull()).write.mode("overwrite").parquet(output_path + "_null_pid")
+    return read_keyed_table(spark, output_path)
+
+
+def product_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, outlets, days and mean rating per recommended product, and whether it is listed."""
+    t = Tables(spark, data_dir)
+    return business.product_reach(t.recommendations, t.product_slim)
+
+
+def approx_top_products(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The most recommended products with their row counts."""
+    return approx.approx_top_products(Tables(spark, data_dir).recommendations, n)
+
+
+def model_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings and rows per normalised model label."""
+    return volume.model_label_variants(Tables(spark, data_dir).recommendations)
+
+
+def weekly_volume_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per week and type with the change from the previous week."""
+    return volume.weekly_volume_change(Tables(spark, data_dir).recommendations)
+
+
+def orphan_high_pid_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per update day, rows whose product group is missing from the group dimension."""
+    t = Tables(spark, data_dir)
+    return quality.orphan_high_pid_recommendations(t.recommendations, t.hpid_info)
+
+
+def orphan_pid_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommended products missing from the slim product list."""
+    t = Tables(spark, data_dir)
+    return quality.orphan_pid_recommendations(t.recommendations, t.product_slim)
+
+
+def product_master_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product id of the master and the slim list with its rows on each side."""
+    t = Tables(spark, data_dir)
+    return quality.product_master_reconciliation(t.products, t.product_slim)
+
+
+def recommendation_group_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommendations under a group the product master never lists for the product."""
+    t = Tables(spark, data_dir)
+    return quality.recommendation_group_mismatch(t.recommendations, t.products)
+
+
+def brand_pack_conflicts_by_business(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product groups with several brand-packs inside each business."""
+    return quality.brand_pack_conflicts_by_business(Tables(spark, data_dir).products)
+
+
+def products_business_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product groups whose business differs between the product master and the dimension."""
+    t = Tables(spark, data_dir)
+    return quality.products_business_disagreement(t.products, t.hpid_info)
+
+
+def enrichment_coverage(spark: SparkSession, data_dir: str, as_of=None, days: int = core.DEFAULT_DAYS) -> DataFrame:
+    """Rows in, out, unmatched and multiplied by the business enrichment per creation day."""
+    t = Tables(spark, data_dir)
+    return quality.enrichment_coverage(t.recommendations, t.hpid_info, _run_day(t, as_of), days)
+
+
+def min_rating_per_poc_for_business(spark: SparkSession, data_dir: str, business_line: str = core.DEFAULT_BUSINESS,
+                                    since=core.DEFAULT_SINCE) -> DataFrame:
+    """The minimum-rating job over the product groups of one business line."""
+    t = Tables(spark, data_dir)
+    return business.min_rating_per_poc_for_business(t.recommendations, t.hpid_info, business_line, since)
+
+
+def lowest_k_per_poc(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The k lowest-rated distinct recommendations per outlet and update day."""
+    return business.lowest_k_per_poc(Tables(spark, data_dir).recommendations, k)
+
+
+def approx_distinct_pocs_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and an estimate of distinct outlets per update day."""
+    return approx.approx_distinct_pocs_per_day(Tables(spark, data_dir).recommendations)
+
+
+def approx_rating_quantiles_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate rating percentiles per raw model label."""
+    return approx.approx_rating_quantiles_by_model(Tables(spark, data_dir).recommendations)
+
+
+def sample_recommendations_per_day(spark: SparkSession, data_dir: str, fraction: float = 0.01,
+                                   seed: int = 17) -> DataFrame:
+    """About one row in a hundred of each update day, for manual review."""
+    return approx.sample_recommendations_per_day(Tables(spark, data_dir).recommendations, fraction, seed)
+
+
+def brand_pack_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Families of product groups linked through shared brand-packs."""
+    return graph.brand_pack_components(Tables(spark, data_dir).products)
+
+
+def poc_recommendation_clusters(spark: SparkSession, data_dir: str, k: int = segments.DEFAULT_SEGMENTS) -> DataFrame:
+    """Outlet segments from their recommendation mixes."""
+    t = Tables(spark, data_dir)
+    return segments.poc_recommendation_clusters(t.recommendations, t.pocs, k)
+
+
+def recommendations_typed_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommendation files read under the declared schema, dates made lenient."""
+    return typed_read_recommendations(spark, table_path(data_dir, "recommendations"))

@@ -1,16 +1,16 @@
 """Parquet tables keyed by a column set, updated by upsert (newest version wins).
 
-The table is partitioned by a hash bucket of the key. An upsert reads only the buckets its
-new rows fall into, keeps the winning row per key among old and new rows, and replaces
-those buckets with dynamic partition overwrite; all other buckets stay untouched. The merged
-rows are checkpointed to the shared checkpoint folder before the write, so the write never
-reads the files it replaces and a lost executor recomputes from the checkpoint, not from
-the table being rewritten. Applying the same rows again leaves the table unchanged.
+The table is partitioned by a hash bucket of the key. An update reads only the buckets its
+new rows fall into, combines the stored and new rows of those buckets, and replaces just
+those buckets with dynamic partition overwrite; all other buckets stay untouched. The
+combined rows are checkpointed to the shared checkpoint folder before the write, so the
+write never reads the files it replaces and a lost executor recomputes from the checkpoint,
+not from the table being rewritten. Applying the same rows again leaves the table unchanged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -21,7 +21,7 @@ BUCKET = "key_bucket"
 DEFAULT_BUCKETS = 64
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -32,16 +32,15 @@ def with_bucket(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
     return df.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
 
 
-def upsert_keyed_table(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[str],
-                       order_by: Sequence[OrderKey], buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge ``updates`` into the keyed table at ``path``.
+def rewrite_buckets(spark: SparkSession, updates: DataFrame, path: str, bucket_keys: Sequence[str],
+                    combine: Callable[[DataFrame], DataFrame], buckets: int = DEFAULT_BUCKETS) -> None:
+    """Replace the buckets touched by ``updates`` with ``combine(stored rows + updates)``.
 
-    For each key the row that sorts first under ``order_by`` wins, among the stored row and
-    the new ones; e.g. ``[F.col('updated_at').desc_nulls_last()]`` keeps the latest version.
+    ``combine`` receives rows carrying the bucket column and must keep it.
     """
     ensure_checkpoint_dir(spark)
-    new_rows = with_bucket(updates, keys, buckets)
-    if _exists(spark, path):
+    new_rows = with_bucket(updates, bucket_keys, buckets)
+    if path_exists(spark, path):
         # At most `buckets` small integers reach the driver: the partitions to rewrite.
         touched = [r[0] for r in new_rows.select(BUCKET).distinct().collect()]
         if not touched:
@@ -50,13 +49,23 @@ def upsert_keyed_table(spark: SparkSession, updates: DataFrame, path: str, keys:
         candidates = stored.unionByName(new_rows.select(*stored.columns))
     else:
         candidates = new_rows
-    merged = first_per_group(candidates, keys, order_by).checkpoint(eager=True)
+    merged = combine(candidates).checkpoint(eager=True)
     (merged.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET)
      .parquet(path))
 
 
+def upsert_keyed_table(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[str],
+                       order_by: Sequence[OrderKey], buckets: int = DEFAULT_BUCKETS) -> None:
+    """Merge ``updates`` into the keyed table at ``path``.
+
+    For each key the row that sorts first under ``order_by`` wins, among the stored row and
+    the new ones; e.g. ``[F.col('updated_at').desc_nulls_last()]`` keeps the latest version.
+    """
+    rewrite_buckets(spark, updates, path, keys, lambda rows: first_per_group(rows, keys, order_by), buckets)
+
+
 def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of a keyed table, without the bucket column."""
     return spark.read.parquet(path).drop(BUCKET)
