@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from recoflow.operators.checks import ALERT_SCHEMA
 from recoflow.plans import approx, business, core, graph, outlets, quality, segments, volume
+from recoflow.session import scratch_path
 from recoflow.sources.history import merge_history
+from recoflow.sources.incremental import load_new_recommendation_files, read_curated_recommendations
 from recoflow.sources.keyed import read_keyed_table, upsert_keyed_table
 from recoflow.sources.sinks import export_violations, overwrite_partitions, read_partitioned
 from recoflow.sources.tables import Tables, table_path, typed_read_recommendations
+from recoflow.streaming import jobs as streams
 
 
 def latest_update(recs: DataFrame) -> dt.date | None:
@@ -464,3 +467,87 @@ def poc_recommendation_clusters(spark: SparkSession, data_dir: str, k: int = seg
 def recommendations_typed_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendation files read under the declared schema, dates made lenient."""
     return typed_read_recommendations(spark, table_path(data_dir, "recommendations"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Incremental and streaming jobs over the files of ``data_dir``. Without a ``work_dir`` each
+# call starts a fresh run in a new folder under the shared checkpoint root; pass the same
+# ``work_dir`` again to continue from its checkpoint.
+# ---------------------------------------------------------------------------------------------
+
+RECOMMENDATION_FILES = "recommendations.parquet"
+POCS_FILES = "pocs.parquet"
+PRODUCT_SLIM_FILES = "product_slim.parquet"
+
+
+def _work(spark: SparkSession, name: str, work_dir: str | None) -> str:
+    return work_dir or scratch_path(spark, name)
+
+
+def recommendations_incremental_load(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                                     pattern: str = RECOMMENDATION_FILES) -> DataFrame:
+    """Load recommendation files not yet loaded into the curated table, exactly once each."""
+    work = _work(spark, "recommendations_incremental_load", work_dir)
+    table = os.path.join(work, "table")
+    load_new_recommendation_files(spark, data_dir, table, os.path.join(work, "checkpoint"), pattern)
+    return read_curated_recommendations(spark, table)
+
+
+def stream_recommendation_freshness(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Running rows and outlets per update day as recommendation files arrive."""
+    work = _work(spark, "stream_recommendation_freshness", work_dir)
+    return streams.stream_recommendation_freshness(spark, data_dir, work, RECOMMENDATION_FILES)
+
+
+def stream_hourly_scoring_volume(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Rows scored per hour and model label as recommendation files arrive."""
+    work = _work(spark, "stream_hourly_scoring_volume", work_dir)
+    return streams.stream_hourly_scoring_volume(spark, data_dir, work, RECOMMENDATION_FILES)
+
+
+def stream_min_rating_per_poc(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                              since=core.DEFAULT_SINCE) -> DataFrame:
+    """The minimum-rating table kept current as recommendation files arrive."""
+    work = _work(spark, "stream_min_rating_per_poc", work_dir)
+    return streams.stream_min_rating_per_poc(spark, data_dir, work, since, RECOMMENDATION_FILES)
+
+
+def stream_pocs_current(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The current outlet master kept up to date as outlet files arrive."""
+    work = _work(spark, "stream_pocs_current", work_dir)
+    return streams.stream_pocs_current(spark, data_dir, work, POCS_FILES)
+
+
+def stream_recent_recommendations(spark: SparkSession, data_dir: str, work_dir: str | None = None, as_of=None,
+                                  days: int = core.DEFAULT_DAYS) -> DataFrame:
+    """Recent recommendations with their business, appended as files arrive."""
+    t = Tables(spark, data_dir)
+    work = _work(spark, "stream_recent_recommendations", work_dir)
+    return streams.stream_recent_recommendations(spark, data_dir, work, t.hpid_info, _run_day(t, as_of), days,
+                                                 RECOMMENDATION_FILES)
+
+
+def stream_dedup_recommendations(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """First copies of recommendation rows, appended as files arrive."""
+    work = _work(spark, "stream_dedup_recommendations", work_dir)
+    return streams.stream_dedup_recommendations(spark, data_dir, work, RECOMMENDATION_FILES)
+
+
+def stream_duplicate_products(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Product ids seen more than once, as slim product files arrive."""
+    work = _work(spark, "stream_duplicate_products", work_dir)
+    return streams.stream_duplicate_products(spark, data_dir, work, PRODUCT_SLIM_FILES)
+
+
+def stream_recommendation_quarantine(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Quarantined recommendation rows, split off as files arrive."""
+    work = _work(spark, "stream_recommendation_quarantine", work_dir)
+    return streams.stream_recommendation_quarantine(spark, data_dir, work, RECOMMENDATION_FILES)
+
+
+def stream_late_rows(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                     max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Recommendation rows arriving after their update day was published."""
+    work = _work(spark, "stream_late_rows", work_dir)
+    return streams.stream_late_rows(spark, data_dir, work, RECOMMENDATION_FILES,
+                                    max_files_per_trigger=max_files_per_trigger)

@@ -90,3 +90,11 @@ def conform_recommendations(df: DataFrame) -> DataFrame:
 def typed_read_recommendations(spark: SparkSession, path: str) -> DataFrame:
     """Read recommendation files and conform them to the declared schema."""
     return conform_recommendations(read_table(spark, path))
+
+
+# The typed read keeps every row and value of well-typed files.
+RECOMMENDATIONS_TYPED_READ_SQL = """
+SELECT poc_code, HIGH_pid, rating, quantity, recommendation_id_type, type, recommendation_ts, model_type,
+       supplemental, pid, group_name, group_description, LAST_UPDATE, CREATED_DATE
+FROM recommendations
+"""
