@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from recoflow.operators.ranking import OrderKey, first_per_group
 from recoflow.session import ensure_checkpoint_dir
@@ -45,7 +46,8 @@ def rewrite_buckets(spark: SparkSession, updates: DataFrame, path: str, bucket_k
         touched = [r[0] for r in new_rows.select(BUCKET).distinct().collect()]
         if not touched:
             return
-        stored = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
+        # The schema is given, so a table whose writes so far held no rows still reads.
+        stored = spark.read.schema(new_rows.schema).parquet(path).where(F.col(BUCKET).isin(touched))
         candidates = stored.unionByName(new_rows.select(*stored.columns))
     else:
         candidates = new_rows
@@ -66,6 +68,12 @@ def upsert_keyed_table(spark: SparkSession, updates: DataFrame, path: str, keys:
     rewrite_buckets(spark, updates, path, keys, lambda rows: first_per_group(rows, keys, order_by), buckets)
 
 
-def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a keyed table, without the bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
+def read_keyed_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The current rows of a keyed table, without the bucket column.
+
+    Pass the schema of the stored columns (bucket excluded) to read a table that may be empty.
+    """
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(StructType(list(schema.fields) + [StructField(BUCKET, IntegerType())]))
+    return reader.parquet(path).drop(BUCKET)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from recoflow.functions.labels import normalise_label
 from recoflow.functions.values import is_number, row_total
@@ -194,8 +194,12 @@ def stream_duplicate_products(spark: SparkSession, folder: str, work_dir: str, p
 
 def duplicate_product_alerts(spark: SparkSession, work_dir: str) -> DataFrame:
     """The alerts recorded by :func:`stream_duplicate_products`: pid, count then, batch."""
+    schema = T.StructType([T.StructField("pid", T.LongType()), T.StructField("count", T.LongType()),
+                           T.StructField("alert_batch", T.LongType())])
     path = layout(work_dir)["table_2"]
-    return read_keyed_table(spark, path) if path_exists(spark, path) else None
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return read_keyed_table(spark, path, schema)
 
 
 def stream_recommendation_quarantine(spark: SparkSession, folder: str, work_dir: str, pattern: str | None = None,
@@ -250,11 +254,11 @@ def stream_late_rows(spark: SparkSession, folder: str, work_dir: str, pattern: s
         upsert_keyed_table(session, days, paths["state_table"], ["LAST_UPDATE"], [F.col("published_batch").asc()])
 
     run(rows.writeStream.foreachBatch(merge), paths["checkpoint"], trigger)
+    schema = T.StructType(list(RECOMMENDATION_SCHEMA.fields) + [T.StructField("published_batch", T.LongType()),
+                                                                T.StructField("arrival_batch", T.LongType())])
     if not path_exists(spark, paths["table"]):
-        empty_schema = (f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in RECOMMENDATION_SCHEMA.fields)}"
-                        ", published_batch bigint, arrival_batch bigint")
-        return spark.createDataFrame([], empty_schema)
-    return spark.read.parquet(paths["table"]).select(*RECOMMENDATION_COLUMNS, "published_batch", "arrival_batch")
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(paths["table"])
 
 
 STREAM_RECOMMENDATION_FRESHNESS_SQL = """
