@@ -34,38 +34,53 @@ def with_bucket(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
 
 
 def rewrite_buckets(spark: SparkSession, updates: DataFrame, path: str, bucket_keys: Sequence[str],
-                    combine: Callable[[DataFrame], DataFrame], buckets: int = DEFAULT_BUCKETS) -> None:
-    """Replace the buckets touched by ``updates`` with ``combine(stored rows + updates)``.
+                    combine: Callable[[DataFrame], DataFrame], buckets: int = DEFAULT_BUCKETS,
+                    partition_by: str | None = None) -> None:
+    """Replace the partitions touched by ``updates`` with ``combine(stored rows + updates)``.
 
-    ``combine`` receives rows carrying the bucket column and must keep it.
+    The table is partitioned by a hash bucket of ``bucket_keys``, or by ``partition_by`` when
+    given: a key column such as a day, so an update rewrites only the days it carries.
+    ``combine`` receives rows carrying the partition column and must keep it.
     """
     ensure_checkpoint_dir(spark)
-    new_rows = with_bucket(updates, bucket_keys, buckets)
+    column = partition_by or BUCKET
+    new_rows = updates if partition_by else with_bucket(updates, bucket_keys, buckets)
     if path_exists(spark, path):
-        # At most `buckets` small integers reach the driver: the partitions to rewrite.
-        touched = [r[0] for r in new_rows.select(BUCKET).distinct().collect()]
+        # The partitions to rewrite reach the driver: at most `buckets` integers, or the
+        # distinct partition values of one update (the days of a delivery).
+        touched = [r[0] for r in new_rows.select(column).distinct().collect()]
         if not touched:
             return
         # The schema is given, so a table whose writes so far held no rows still reads.
-        stored = spark.read.schema(new_rows.schema).parquet(path).where(F.col(BUCKET).isin(touched))
+        schema = new_rows.select(*[c for c in new_rows.columns if c != column], column).schema
+        values = [v for v in touched if v is not None]
+        hit = F.col(column).isin(values) if values else F.lit(False)
+        if len(values) < len(touched):
+            hit = hit | F.col(column).isNull()
+        stored = spark.read.schema(schema).parquet(path).where(hit)
         candidates = stored.unionByName(new_rows.select(*stored.columns))
     else:
         candidates = new_rows
     merged = combine(candidates).checkpoint(eager=True)
     (merged.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET)
+     .partitionBy(column)
      .parquet(path))
 
 
 def upsert_keyed_table(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[str],
-                       order_by: Sequence[OrderKey], buckets: int = DEFAULT_BUCKETS) -> None:
+                       order_by: Sequence[OrderKey], buckets: int = DEFAULT_BUCKETS,
+                       partition_by: str | None = None) -> None:
     """Merge ``updates`` into the keyed table at ``path``.
 
     For each key the row that sorts first under ``order_by`` wins, among the stored row and
     the new ones; e.g. ``[F.col('updated_at').desc_nulls_last()]`` keeps the latest version.
+    ``partition_by`` (a key column) lays the table out by that column instead of hash buckets.
     """
-    rewrite_buckets(spark, updates, path, keys, lambda rows: first_per_group(rows, keys, order_by), buckets)
+    if partition_by is not None and partition_by not in keys:
+        raise ValueError("partition_by must be one of the key columns")
+    rewrite_buckets(spark, updates, path, keys, lambda rows: first_per_group(rows, keys, order_by), buckets,
+                    partition_by)
 
 
 def read_keyed_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -76,4 +91,5 @@ def read_keyed_table(spark: SparkSession, path: str, schema: StructType | None =
     reader = spark.read
     if schema is not None:
         reader = reader.schema(StructType(list(schema.fields) + [StructField(BUCKET, IntegerType())]))
-    return reader.parquet(path).drop(BUCKET)
+    table = reader.parquet(path)
+    return table.drop(BUCKET) if BUCKET in table.columns else table

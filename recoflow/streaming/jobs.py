@@ -37,7 +37,7 @@ def stream_recommendation_freshness(spark: SparkSession, folder: str, work_dir:
                                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Running rows and distinct outlets per update day.
 
-    The stream keeps rows per (day, outlet) in its state (distinct counts are not streamable,
+    The (day, outlet) table is partitioned by day, so a batch rewrites only its days. The stream keeps rows per (day, outlet) in its state (distinct counts are not streamable,
     but this pair table is) and upserts each micro-batch's updated pairs into a keyed table;
     a replayed batch carries the same totals, so the upsert is idempotent. The per-day report
     is a small aggregate over that table, and late rows simply update their own day.
@@ -49,7 +49,7 @@ def stream_recommendation_freshness(spark: SparkSession, folder: str, work_dir:
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert_keyed_table(batch.sparkSession, _latest_batch_wins(batch, batch_id), paths["table"],
-                           ["LAST_UPDATE", "poc_code"], [F.col(BATCH).desc()])
+                           ["LAST_UPDATE", "poc_code"], [F.col(BATCH).desc()], partition_by="LAST_UPDATE")
 
     run(pairs.writeStream.outputMode("update").foreachBatch(merge), paths["checkpoint"], trigger)
     return (read_keyed_table(spark, paths["table"]).groupBy("LAST_UPDATE")
@@ -83,6 +83,7 @@ def stream_min_rating_per_poc(spark: SparkSession, folder: str, work_dir: str,
                               trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """The minimum-rating table kept current: each micro-batch's winners are upserted by
     (poc_code, LAST_UPDATE), where the lower-rated row (same order as the batch job) wins.
+    The table is partitioned by LAST_UPDATE, so a batch rewrites only the days it carries.
     Taking a minimum twice changes nothing, so replays are harmless; late rows update their day.
     """
     paths = layout(work_dir)
@@ -92,7 +93,7 @@ def stream_min_rating_per_poc(spark: SparkSession, folder: str, work_dir: str,
     def merge(batch: DataFrame, batch_id: int) -> None:
         winners = first_per_group(batch, ["poc_code", "LAST_UPDATE"], core.MIN_RATING_ORDER)
         upsert_keyed_table(batch.sparkSession, winners, paths["table"], ["poc_code", "LAST_UPDATE"],
-                           core.MIN_RATING_ORDER)
+                           core.MIN_RATING_ORDER, partition_by="LAST_UPDATE")
 
     run(rows.writeStream.foreachBatch(merge), paths["checkpoint"], trigger)
     return read_keyed_table(spark, paths["table"]).select(*core.MIN_RATING_COLUMNS)
