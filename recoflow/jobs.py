@@ -551,3 +551,18 @@ def stream_late_rows(spark: SparkSession, data_dir: str, work_dir: str | None =
     work = _work(spark, "stream_late_rows", work_dir)
     return streams.stream_late_rows(spark, data_dir, work, RECOMMENDATION_FILES,
                                     max_files_per_trigger=max_files_per_trigger)
+
+
+def run_freshness_backfill(spark: SparkSession, data_dir: str, alerts_path: str, start=None, end=None) -> int:
+    """Run the recommendation freshness check for every day of a range and store one
+    recommendation_freshness alert per stale day (partitioned by check_date, check_name).
+    Returns the number of stale days."""
+    series = recommendation_freshness_series(spark, data_dir, start, end)
+    alerts = quality.freshness_series_alerts(series).persist()
+    try:
+        stale = alerts.count()
+        if stale:
+            overwrite_partitions(alerts, alerts_path, ["check_date", "check_name"])
+    finally:
+        alerts.unpersist()
+    return stale

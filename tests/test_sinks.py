@@ -112,3 +112,22 @@ def test_pocs_current_upsert_matches_batch(spark, sf001, workdir):
     batch = jobs.pocs_current(spark, sf001)
     assert published.count() == batch.count() == batch.select("poc_code").distinct().count()
     assert published.exceptAll(batch).count() == 0
+
+
+def test_freshness_backfill_stores_one_alert_per_stale_day(spark, workdir):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from tests.stream_files import RECOMMENDATION_ARROW, rec
+    data_dir = os.path.join(workdir, "data")
+    os.makedirs(data_dir)
+    rows = [rec(1, 10, 0.5, 1), rec(2, 10, 0.5, 3), rec(1, 11, 0.5, 6)]
+    columns = list(zip(*rows))
+    table = pa.Table.from_arrays([pa.array(list(c), type=f.type) for c, f in zip(columns, RECOMMENDATION_ARROW)],
+                                 schema=RECOMMENDATION_ARROW)
+    pq.write_table(table, os.path.join(data_dir, "recommendations.parquet"))
+    alerts = os.path.join(workdir, "alerts")
+    assert jobs.run_freshness_backfill(spark, data_dir, alerts) == 3
+    stored = sorted(r.check_date.day for r in jobs.read_alerts(spark, alerts).collect())
+    assert stored == [2, 4, 5]
+    assert jobs.run_freshness_backfill(spark, data_dir, alerts, dt.date(2024, 3, 1), dt.date(2024, 3, 8)) == 5
+    assert jobs.read_alerts(spark, alerts).count() == 5
