@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -45,27 +46,51 @@ def rewrite_buckets(spark: SparkSession, updates: DataFrame, path: str, bucket_k
     ensure_checkpoint_dir(spark)
     column = partition_by or BUCKET
     new_rows = updates if partition_by else with_bucket(updates, bucket_keys, buckets)
-    if path_exists(spark, path):
+    # The update rows are used twice (the partitions they touch, then the merge); keeping them
+    # spares a second evaluation, e.g. of a streaming micro-batch's stateful aggregate.
+    new_rows = new_rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
         # The partitions to rewrite reach the driver: at most `buckets` integers, or the
         # distinct partition values of one update (the days of a delivery).
         touched = [r[0] for r in new_rows.select(column).distinct().collect()]
         if not touched:
             return
-        # The schema is given, so a table whose writes so far held no rows still reads.
-        schema = new_rows.select(*[c for c in new_rows.columns if c != column], column).schema
-        values = [v for v in touched if v is not None]
-        hit = F.col(column).isin(values) if values else F.lit(False)
-        if len(values) < len(touched):
-            hit = hit | F.col(column).isNull()
-        stored = spark.read.schema(schema).parquet(path).where(hit)
-        candidates = stored.unionByName(new_rows.select(*stored.columns))
-    else:
-        candidates = new_rows
-    merged = combine(candidates).checkpoint(eager=True)
-    (merged.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column)
-     .parquet(path))
+        if path_exists(spark, path):
+            # The schema is given, so a table whose writes so far held no rows still reads.
+            schema = new_rows.select(*[c for c in new_rows.columns if c != column], column).schema
+            values = [v for v in touched if v is not None]
+            hit = F.col(column).isin(values) if values else F.lit(False)
+            if len(values) < len(touched):
+                hit = hit | F.col(column).isNull()
+            stored = spark.read.schema(schema).parquet(path).where(hit)
+            candidates = stored.unionByName(new_rows.select(*stored.columns))
+        else:
+            candidates = new_rows
+        merged = combine(candidates).checkpoint(eager=True)
+        (write_layout(merged, column, bucket_keys, len(touched))
+         .write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy(column)
+         .parquet(path))
+    finally:
+        new_rows.unpersist()
+
+
+def write_layout(df: DataFrame, column: str, keys: Sequence[str], partitions: int) -> DataFrame:
+    """Gather each table partition's rows into a few write tasks before a partitioned write.
+
+    With adaptive execution the rebalance hint sizes the tasks and splits a hot partition.
+    A streaming micro-batch runs without adaptive execution, which ignores that hint; there
+    the rows are hashed on the partition column and a key hash that spreads every touched
+    partition over an equal share of the shuffle tasks. Either way a rewrite writes a few
+    files per partition instead of one per task and partition.
+    """
+    conf = df.sparkSession.conf
+    if conf.get("spark.sql.adaptive.enabled", "true").lower() == "true":
+        return df.hint("rebalance", column)
+    tasks = int(conf.get("spark.sql.shuffle.partitions", "200"))
+    spread = max(1, tasks // max(1, partitions))
+    return df.repartition(tasks, column, F.pmod(F.xxhash64(*keys), F.lit(spread)))
 
 
 def upsert_keyed_table(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[str],

@@ -131,3 +131,23 @@ def test_freshness_backfill_stores_one_alert_per_stale_day(spark, workdir):
     assert stored == [2, 4, 5]
     assert jobs.run_freshness_backfill(spark, data_dir, alerts, dt.date(2024, 3, 1), dt.date(2024, 3, 8)) == 5
     assert jobs.read_alerts(spark, alerts).count() == 5
+
+
+def _files_per_partition(path: str) -> dict[str, int]:
+    return {d: sum(1 for f in os.listdir(os.path.join(path, d)) if f.endswith(".parquet"))
+            for d in os.listdir(path) if "=" in d}
+
+
+def test_keyed_rewrite_writes_one_file_per_bucket_with_and_without_adaptive(spark, workdir):
+    rows = spark.range(2000).select(F.col("id").alias("k"), (F.col("id") % 7).alias("v")).repartition(8)
+    for adaptive in ("true", "false"):
+        path = os.path.join(workdir, f"keyed-{adaptive}")
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        try:
+            upsert_keyed_table(spark, rows, path, ["k"], [F.col("v").desc()], buckets=16)
+            upsert_keyed_table(spark, rows.where("k < 500"), path, ["k"], [F.col("v").desc()], buckets=16)
+        finally:
+            spark.conf.set("spark.sql.adaptive.enabled", "true")
+        counts = _files_per_partition(path)
+        assert len(counts) == 16 and set(counts.values()) == {1}
+        assert read_keyed_table(spark, path).count() == 2000
