@@ -553,6 +553,16 @@ def stream_late_rows(spark: SparkSession, data_dir: str, work_dir: str | None =
                                     max_files_per_trigger=max_files_per_trigger)
 
 
+def stale_day_streaks(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Runs of consecutive stale days of the three freshness checks (default range: the
+    recommendations' span of update days)."""
+    t = Tables(spark, data_dir)
+    if start is None or end is None:
+        first, last = _span(t)
+        start, end = start or first, end or last
+    return quality.stale_day_streaks(t.recommendations, t.product_slim, t.pocs, start, end)
+
+
 def run_freshness_backfill(spark: SparkSession, data_dir: str, alerts_path: str, start=None, end=None) -> int:
     """Run the recommendation freshness check for every day of a range and store one
     recommendation_freshness alert per stale day (partitioned by check_date, check_name).

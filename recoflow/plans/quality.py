@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from recoflow.functions.values import row_total
-from recoflow.functions.dates import as_date
+from recoflow.functions.dates import as_date, to_day
 from recoflow.operators.checks import (alert_when_rows, alert_when_stale, dependency_violations,
                                        duplicate_keys, freshness)
 from recoflow.operators.filters import lookback
@@ -175,6 +175,74 @@ FROM cal LEFT JOIN d ON cal.check_date = d.check_date
 """
 
 
+def _load_days(df: DataFrame, column: str, first: dt.date, last: dt.date) -> DataFrame:
+    """Distinct calendar days in [first, last] on which ``df`` received rows.
+
+    A timestamp column is compared with the range's bounds as timestamps, so the filter
+    reaches the Parquet scan; the distinct days are combined map-side before the shuffle.
+    """
+    data_type = df.schema[column].dataType
+    c = F.col(column)
+    if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
+        in_range = ((c >= F.lit(first).cast(data_type))
+                    & (c < F.lit(last + dt.timedelta(days=1)).cast(data_type)))
+    else:
+        day = to_day(column, data_type)
+        in_range = (day >= F.lit(first)) & (day <= F.lit(last))
+    return df.where(in_range).select(to_day(column, data_type).alias("check_date")).distinct()
+
+
+def stale_day_streaks(recs: DataFrame, product_slim: DataFrame, pocs: DataFrame,
+                      start: dt.date | str, end: dt.date | str) -> DataFrame:
+    """Every run of consecutive stale days of the three daily freshness checks in a range.
+
+    A check is stale on a day when its table received no rows that day: recommendations by
+    LAST_UPDATE, the slim product list by loaded_at, the outlet master by updated_at. Each
+    maximal run of stale days within [start, end] gives one row with its first and last day
+    and its length, so a monitor sees for how long a load has been missing, not one alert per
+    day. Days are compared against a calendar generated from the two dates; runs are found
+    with gaps and islands (a day minus its position among the check's stale days is constant
+    within a run). The per-check window holds at most one row per calendar day.
+    """
+    first, last = as_date(start), as_date(end)
+    sources = (("recommendation_freshness", recs, "LAST_UPDATE"),
+               ("product_slim_freshness", product_slim, "loaded_at"),
+               ("pocs_freshness", pocs, "updated_at"))
+    loaded = None
+    for name, df, column in sources:
+        days = _load_days(df, column, first, last).select(F.lit(name).alias("check_name"), "check_date")
+        loaded = days if loaded is None else loaded.unionByName(days)
+    calendar = recs.sparkSession.range(1).select(
+        F.explode(F.array(*[F.lit(name) for name, _, _ in sources])).alias("check_name"),
+        F.sequence(F.lit(first), F.lit(last)).alias("_days"))
+    calendar = calendar.select("check_name", F.explode("_days").alias("check_date"))
+    stale = calendar.join(loaded, ["check_name", "check_date"], "left_anti")
+    position = F.row_number().over(Window.partitionBy("check_name").orderBy("check_date"))
+    return (stale.withColumn("_run", F.date_sub("check_date", position))
+            .groupBy("check_name", "_run")
+            .agg(F.min("check_date").alias("first_day"), F.max("check_date").alias("last_day"),
+                 F.count(F.lit(1)).alias("days"))
+            .select("check_name", "first_day", "last_day", "days"))
+
+
+STALE_DAY_STREAKS_SQL = """
+WITH b AS (SELECT MIN(LAST_UPDATE) AS s, MAX(LAST_UPDATE) AS e FROM recommendations),
+cal AS (SELECT c.check_name, CAST(g AS DATE) AS check_date
+        FROM (VALUES ('recommendation_freshness'), ('product_slim_freshness'), ('pocs_freshness')) c(check_name),
+             generate_series((SELECT s FROM b), (SELECT e FROM b), INTERVAL 1 DAY) t(g)),
+loaded AS (SELECT DISTINCT 'recommendation_freshness' AS check_name, LAST_UPDATE AS check_date FROM recommendations
+           UNION SELECT DISTINCT 'product_slim_freshness', CAST(loaded_at AS DATE) FROM product_slim
+           UNION SELECT DISTINCT 'pocs_freshness', CAST(updated_at AS DATE) FROM pocs),
+stale AS (SELECT c.* FROM cal c WHERE NOT EXISTS
+          (SELECT 1 FROM loaded l WHERE l.check_name = c.check_name AND l.check_date = c.check_date)),
+runs AS (SELECT check_name, check_date,
+                check_date - CAST(ROW_NUMBER() OVER (PARTITION BY check_name ORDER BY check_date) AS INTEGER) AS run
+         FROM stale)
+SELECT check_name, MIN(check_date) AS first_day, MAX(check_date) AS last_day, COUNT(*) AS days
+FROM runs GROUP BY check_name, run
+"""
+
+
 def freshness_series_alerts(series: DataFrame) -> DataFrame:
     """One recommendation_freshness alert per stale day of a freshness series."""
     name = F.lit("recommendation_freshness")

@@ -83,3 +83,29 @@ def test_alerts_fire_only_for_failing_checks(spark):
     assert "recommendation_freshness" in names
     clean = core.data_quality_alerts(recs, slim.where("pid = 1"), products.where("SKU_ID > 7"), AS_OF)
     assert clean.count() == 0
+
+
+def test_stale_day_streaks_on_hand_built_loads(spark):
+    from recoflow.plans import quality
+    day = dt.date(2024, 3, 1)
+
+    def d(n: int) -> dt.date:
+        return day + dt.timedelta(days=n)
+
+    recs = spark.createDataFrame([(d(0),), (d(1),), (d(4),), (None,), (d(4),)], "LAST_UPDATE date")
+    # product list loaded at the very end of day 2 and at midnight of day 5 only
+    slim = spark.createDataFrame([(dt.datetime(2024, 3, 3, 23, 59, 59),), (dt.datetime(2024, 3, 6, 0, 0),),
+                                  (None,)], "loaded_at timestamp_ntz")
+    pocs = spark.createDataFrame([], "updated_at timestamp_ntz")
+    got = sorted(tuple(r) for r in quality.stale_day_streaks(recs, slim, pocs, d(0), d(5)).collect())
+    expected = []
+    for name, loads in (("recommendation_freshness", {0, 1, 4}), ("product_slim_freshness", {2, 5}),
+                        ("pocs_freshness", set())):
+        run = []
+        for n in range(6):
+            if n not in loads:
+                run.append(n)
+            if run and (n in loads or n == 5):
+                expected.append((name, d(run[0]), d(run[-1]), len(run)))
+                run = []
+    assert got == sorted(expected)
