@@ -53,9 +53,9 @@ def rewrite_buckets(spark: SparkSession, updates: DataFrame, path: str, bucket_k
         # The partitions to rewrite reach the driver: at most `buckets` integers, or the
         # distinct partition values of one update (the days of a delivery).
         touched = [r[0] for r in new_rows.select(column).distinct().collect()]
-        if not touched:
-            return
         if path_exists(spark, path):
+            if not touched:
+                return
             # The schema is given, so a table whose writes so far held no rows still reads.
             schema = new_rows.select(*[c for c in new_rows.columns if c != column], column).schema
             values = [v for v in touched if v is not None]

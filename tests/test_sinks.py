@@ -151,3 +151,12 @@ def test_keyed_rewrite_writes_one_file_per_bucket_with_and_without_adaptive(spar
         counts = _files_per_partition(path)
         assert len(counts) == 16 and set(counts.values()) == {1}
         assert read_keyed_table(spark, path).count() == 2000
+
+
+def test_keyed_table_whose_first_update_is_empty_reads_by_schema(spark, workdir):
+    path = os.path.join(workdir, "keyed-empty")
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+    upsert_keyed_table(spark, spark.createDataFrame([], schema), path, ["k"], [F.col("v").desc()])
+    assert read_keyed_table(spark, path, schema).count() == 0
+    upsert_keyed_table(spark, spark.createDataFrame([(1, 2)], schema), path, ["k"], [F.col("v").desc()])
+    assert [tuple(r) for r in read_keyed_table(spark, path, schema).collect()] == [(1, 2)]
