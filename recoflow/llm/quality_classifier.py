@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from recoflow.llm.text import repeated_line_count, repeated_word_count, utf8, word_numbers
 
@@ -62,7 +62,7 @@ def document_statistics(text: str | None) -> np.ndarray:
         symbols, brackets, ends])
 
 
-@F.pandas_udf("array<double>")
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
 def statistics_of(texts: pd.Series) -> pd.Series:
     return texts.map(document_statistics)
 
