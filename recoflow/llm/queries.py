@@ -11,9 +11,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from recoflow.llm import language_id, packing, quality_rules as rules
 from recoflow.llm.quality_classifier import fit_quality_model, quality_score, statistics_of
 from recoflow.llm.text import corpus_table
-from recoflow.sources.scratch import materialise
+from recoflow.llm.url_filter import Rule, filter_urls
+from recoflow.llm.warc import read_archives, write_archives
+from recoflow.sources.scratch import materialise, temporary_folder
 
 ACCEPTED_SCORE = 0.3
+URL_RULES = [
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+]
 
 
 def id_fold(id_col: str, folds: int) -> Column:
@@ -60,3 +69,21 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences."""
     return packing.pack_documents(corpus_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as its record in freshly written WARC archives says, read back from them."""
+    folder = temporary_folder(spark, "warc")
+    records = read_archives(write_archives(corpus_table(spark, data_dir, "pages"), folder), folder, payloads=False)
+    field = F.col("fields").getItem
+    page = lambda name: F.regexp_extract(field(name), r"^<urn:page:(\d+)>$", 1).try_cast("long")
+    return records.where("problem IS NULL").select(
+        page("warc-record-id").alias("page_id"), field("x-payload-length").cast("long").alias("payload_bytes"),
+        F.substring_index(field("warc-payload-digest"), ":", -1).alias("payload_digest"),
+        field("warc-type").alias("record_type"), page("warc-refers-to").alias("refers_to"))
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's URL."""
+    pages = corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    return filter_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "score")
