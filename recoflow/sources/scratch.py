@@ -17,16 +17,22 @@ def _file_system(spark: SparkSession, path: str):
     return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder name on the shared storage; what is written there goes when the application ends."""
+    path = scratch_path(spark, purpose)
+    fs, folder = _file_system(spark, path)
+    fs.mkdirs(folder)
+    fs.deleteOnExit(folder)
+    return path
+
+
 class ScratchTable:
     """One written intermediate table; ``rows`` reads it back."""
 
     def __init__(self, df: DataFrame, purpose: str):
         self._spark = df.sparkSession
-        self.path = scratch_path(self._spark, purpose)
-        df.write.parquet(self.path)
-        # What is still needed when the job's result is read goes when the application ends.
-        fs, folder = _file_system(self._spark, self.path)
-        fs.deleteOnExit(folder)
+        self.path = temporary_folder(self._spark, purpose)
+        df.write.mode("append").parquet(self.path)
         self.rows = self._spark.read.schema(df.schema).parquet(self.path)
 
     def drop(self) -> None:
