@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from recoflow.llm import language_id, packing, quality_rules as rules
 from recoflow.llm.quality_classifier import fit_quality_model, quality_score, statistics_of
+from recoflow.llm.secret_scan import PATTERNS, find_secrets
 from recoflow.llm.text import corpus_table
 from recoflow.llm.url_filter import Rule, filter_urls
 from recoflow.llm.warc import read_archives, write_archives
@@ -87,3 +88,14 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every page's URL."""
     pages = corpus_table(spark, data_dir, "pages").select("page_id", "url")
     return filter_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document: counts by fixed pattern, and all spans as kind:start:end."""
+    found = find_secrets(corpus_table(spark, data_dir, "documents"))
+    of_kinds = lambda *kinds: F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+    joined = lambda spans: F.array_join(F.transform(
+        spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    counts = [F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS]
+    return found.select("doc_id", *counts, F.sha2(joined(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
+                        joined(F.col("secrets")).alias("spans"))

@@ -54,3 +54,8 @@ def repeated_line_count(data: bytes) -> int:
     """Lines with a word that equal an earlier line."""
     lines = [line for line in data.split(b"\n") if line.strip()]
     return len(lines) - len(set(lines))
+
+
+def row_key(id_col: str, text_col: str) -> Column:
+    """Tells rows apart by id and text, so NULL or repeated ids do no harm; only equal rows share one."""
+    return F.struct(F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("text"))
