@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from recoflow.llm import language_id, packing, quality_rules as rules
+from recoflow.llm.decontamination import mark_contaminated
 from recoflow.llm.quality_classifier import fit_quality_model, quality_score, statistics_of
 from recoflow.llm.secret_scan import PATTERNS, find_secrets
 from recoflow.llm.text import corpus_table
@@ -99,3 +100,10 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS]
     return found.select("doc_id", *counts, F.sha2(joined(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
                         joined(F.col("secrets")).alias("spans"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats passages of the benchmark, and of which items."""
+    marked = mark_contaminated(corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "benchmark"))
+    return marked.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
