@@ -12,6 +12,7 @@ from recoflow.llm import language_id, packing, quality_rules as rules
 from recoflow.llm.decontamination import mark_contaminated
 from recoflow.llm.quality_classifier import fit_quality_model, quality_score, statistics_of
 from recoflow.llm.secret_scan import PATTERNS, find_secrets
+from recoflow.llm.simhash import near_duplicate_groups
 from recoflow.llm.text import corpus_table
 from recoflow.llm.url_filter import Rule, filter_urls
 from recoflow.llm.warc import read_archives, write_archives
@@ -107,3 +108,10 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     marked = mark_contaminated(corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "benchmark"))
     return marked.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                          F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    grouped = near_duplicate_groups(corpus_table(spark, data_dir, "documents"))
+    return grouped.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
+                          F.col("component").alias("component_id"))
