@@ -1 +1,67 @@
-"""From raw documents to packed training sequences, stage by stage."""
+"""From raw documents to packed training sequences.
+
+Each stage takes the documents that its predecessor kept and applies one corpus operator. All but
+the last return the columns of the documents table, so stages can be left out or added.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from recoflow.llm.decontamination import mark_contaminated
+from recoflow.llm.packing import pack_documents
+from recoflow.llm.quality_classifier import fit_quality_model, quality_score, statistics_of
+from recoflow.llm.queries import ACCEPTED_SCORE, labelled_statistics
+from recoflow.llm.secret_scan import find_secrets, mask_secrets
+from recoflow.llm.simhash import drop_near_duplicates
+from recoflow.llm.text import corpus_table
+from recoflow.sources.scratch import materialise
+
+
+def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that the quality classifier, fitted on the labels, accepts."""
+    labelled = labelled_statistics(docs.select("doc_id", "text"), corpus_table(spark, data_dir, "labels"))
+    model = fit_quality_model(materialise(labelled, "labelled-statistics"))
+    return docs.where(quality_score(model, statistics_of("text")) >= ACCEPTED_SCORE)
+
+
+def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of every near-duplicate group."""
+    return drop_near_duplicates(docs)
+
+
+def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that do not repeat benchmark passages."""
+    marked = mark_contaminated(docs, corpus_table(spark, data_dir, "benchmark"))
+    return marked.where("NOT contaminated").select(*docs.columns)
+
+
+def mask_found_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """All documents, with every secret in their text masked."""
+    masked = find_secrets(docs).withColumn("text", mask_secrets(F.col("text"), F.col("secrets")))
+    if "n_chars" in docs.columns:
+        masked = masked.withColumn("n_chars", F.when(F.size("secrets") > 0, F.length("text")).otherwise(
+            F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
+    return masked.select(*docs.columns)
+
+
+def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Where every piece of every document lies in the training sequences."""
+    return pack_documents(docs)
+
+
+STAGES = [
+    ("quality_classifier", keep_good_quality),
+    ("near_duplicates", keep_one_of_near_duplicates),
+    ("decontamination", drop_contaminated),
+    ("secrets", mask_found_secrets),
+    ("packing", pack),
+]
+
+
+def run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stages over the documents table; each writes its rows before the next one starts."""
+    docs = corpus_table(spark, data_dir, "documents")
+    for name, stage in STAGES[:-1]:
+        docs = materialise(stage(spark, docs, data_dir), name)
+    return STAGES[-1][1](spark, docs, data_dir)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from recoflow.llm import language_id, packing, quality_rules as rules
 from recoflow.llm.decontamination import mark_contaminated
 from recoflow.llm.quality_classifier import fit_quality_model, quality_score, statistics_of
+from recoflow.llm.repeated_spans import kept_sha256, mark_repeated_spans
 from recoflow.llm.secret_scan import PATTERNS, find_secrets
 from recoflow.llm.simhash import near_duplicate_groups
 from recoflow.llm.text import corpus_table
@@ -42,11 +43,12 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         "probability")
 
 
-def labelled_statistics(statistics: DataFrame, labels: DataFrame) -> DataFrame:
+def labelled_statistics(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Statistics, label and calibration part of the labelled documents outside the held-out fold."""
     known = (labels.where(F.col("quality").isin(0, 1) & (id_fold("doc_id", 5) != 0))
              .select("doc_id", F.col("quality").alias("label")))
-    return statistics.join(known, "doc_id").select("stats", "label", (F.xxhash64("doc_id") % 5).alias("part"))
+    stats = docs.select("doc_id", *[c for c in docs.columns if c == "stats"] or [statistics_of("text").alias("stats")])
+    return stats.join(known, "doc_id").select("stats", "label", F.pmod(F.xxhash64("doc_id"), F.lit(5)).alias("part"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,3 +117,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     grouped = near_duplicate_groups(corpus_table(spark, data_dir, "documents"))
     return grouped.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
                           F.col("component").alias("component_id"))
+
+
+def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of every document an earlier one already holds, and a digest of the rest."""
+    marked = mark_repeated_spans(corpus_table(spark, data_dir, "documents"))
+    removed = F.aggregate("repeated", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return marked.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                         removed.alias("n_removed"), F.size("repeated").cast("long").alias("n_spans"),
+                         kept_sha256("text", "repeated").alias("kept_sha256"))

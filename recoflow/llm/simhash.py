@@ -147,14 +147,8 @@ def close_pairs(prints: DataFrame, max_distance: int) -> DataFrame:
             .select("a", "b").distinct())
 
 
-def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``docs`` with ``fingerprint`` (signed 64-bit) and ``component``, the group's smallest id.
-
-    Texts without a word, NULL included, have fingerprint 0 and are compared like any other. Rows
-    without an id belong to groups but never name one, so a group of such rows alone has the
-    component NULL. Columns of ``docs`` named like a new column are replaced.
-    """
+def group_keys(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_distance: int) -> DataFrame:
+    """Per distinct row: ``_key``, ``fingerprint``, ``group`` (one of its fingerprints) and ``component``."""
     @F.pandas_udf(T.LongType())
     def fingerprints(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
@@ -166,9 +160,33 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # Only linked fingerprints need their group's smallest id looked up.
     members = linked.join(distinct, F.col("node") == F.col("fingerprint"))
     smallest = members.groupBy("component").agg(F.min("first").alias("smallest"))
-    groups = (members.select("fingerprint", "component").join(smallest, "component").select("fingerprint", "smallest"))
+    groups = members.select("fingerprint", "component").join(smallest, "component")
     named = (distinct.join(groups, "fingerprint", "left")
-             .select("fingerprint", F.coalesce("smallest", "first").alias("component")))
-    keys = marked.distinct().join(named, "fingerprint")
+             .select("fingerprint", F.coalesce("component", "fingerprint").alias("group"),
+                     F.when(F.col("component").isNull(), F.col("first")).otherwise(F.col("smallest")).alias("component")))
+    return marked.distinct().join(named, "fingerprint")
+
+
+def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                          shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """``docs`` with ``fingerprint`` (signed 64-bit) and ``component``, the group's smallest id.
+
+    Texts without a word, NULL included, have fingerprint 0 and are compared like any other. Rows
+    without an id belong to groups but never name one, so a group of such rows alone has the
+    component NULL. Columns of ``docs`` named like a new column are replaced.
+    """
+    keys = group_keys(docs, id_col, text_col, shingle_words, max_distance).drop("group")
     return (docs.drop("fingerprint", "component").withColumn("_key", row_key(id_col, text_col))
             .join(keys, "_key").drop("_key"))
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """The row with the smallest id of every near-duplicate group; of repeated rows one stays."""
+    keys = group_keys(docs, id_col, text_col, shingle_words, max_distance)
+    named = keys.where("_key.id IS NOT NULL").groupBy("group").agg(F.min("_key").alias("_key"))
+    # Groups without any id keep a row all the same.
+    nameless = keys.where("component IS NULL").groupBy("group").agg(F.min("_key").alias("_key"))
+    chosen = named.union(nameless).select("_key")
+    return (docs.withColumn("_key", row_key(id_col, text_col)).join(chosen, "_key")
+            .dropDuplicates(["_key"]).select(*docs.columns))
