@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from recoflow.llm.text import utf8
 from recoflow.sources.scratch import materialise
@@ -75,12 +75,17 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def string_runs(data: bytes, length: int, gram: int) -> tuple[np.ndarray, ...]:
-    """Mark, hash of the text, first string and number of strings of every run."""
+    """Mark, place and number of strings of every run.
+
+    The place holds where the run starts (upper half) and a hash of its text (lower half): rows of
+    few bytes matter here, as every document sends out hundreds.
+    """
     hashes = SubstringHashes(data)
     marks = sliding_minimum(hashes.all_of_length(gram), length - gram + 1)
     starts = np.concatenate([[0], np.flatnonzero(marks[1:] != marks[:-1]) + 1])
     ends = np.append(starts[1:], len(marks))
-    return marks[starts] >> np.uint64(16), hashes(starts, ends + length - 1) >> np.uint64(16), starts, ends - starts
+    contents = (hashes(starts, ends + length - 1) >> np.uint64(32)).astype(np.int64)
+    return marks[starts].view(np.int64), starts << 32 | contents, ends - starts
 
 
 def _documents(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -96,7 +101,7 @@ def _arrow_rows(names: list[str], parts: list[list[np.ndarray]]) -> pa.RecordBat
 
 
 def find_runs(docs: DataFrame, length: int, gram: int) -> DataFrame:
-    names = ["mark", "content", "id", "body", "start", "strings"]
+    names = ["id", "body", "mark", "place", "strings"]
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,9 +110,9 @@ def find_runs(docs: DataFrame, length: int, gram: int) -> DataFrame:
                 data = utf8(text.as_py())
                 if len(data) < length:
                     continue
-                marks, contents, starts, strings = string_runs(data, length, gram)
-                for part, column in zip(parts, (marks, contents, np.full(len(marks), id_), np.full(len(marks), body),
-                                                starts, strings)):
+                marks, places, strings = string_runs(data, length, gram)
+                for part, column in zip(parts, (np.full(len(marks), id_), np.full(len(marks), body), marks, places,
+                                                strings)):
                     part.append(column)
             yield _arrow_rows(names, parts)
 
@@ -116,7 +121,7 @@ def find_runs(docs: DataFrame, length: int, gram: int) -> DataFrame:
 
 def find_strings(docs: DataFrame, length: int) -> DataFrame:
     """Every single string of the runs listed in ``runs``: its hash and where it starts."""
-    names = ["string", "id", "body", "start"]
+    names = ["id", "body", "string", "start"]
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,8 +129,8 @@ def find_strings(docs: DataFrame, length: int) -> DataFrame:
             for id_, body, text, runs in zip(*(batch[c].to_pylist() for c in ("id", "body", "text", "runs"))):
                 starts = np.concatenate([np.arange(r["start"], r["start"] + r["strings"]) for r in runs])
                 found = SubstringHashes(utf8(text))(starts, starts + length)
-                for part, column in zip(parts, (found.view(np.int64), np.full(len(starts), id_),
-                                                np.full(len(starts), body), starts)):
+                for part, column in zip(parts, (np.full(len(starts), id_), np.full(len(starts), body),
+                                                found.view(np.int64), starts)):
                     part.append(column)
             yield _arrow_rows(names, parts)
 
@@ -141,21 +146,23 @@ def mark_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     of ``docs`` named ``repeated`` is replaced.
     """
     texts = _documents(docs, id_col, text_col)
-    # One shuffle serves the totals per mark, those per text and the runs themselves.
-    runs = find_runs(texts, length, gram).repartition("mark")
-    marks = runs.groupBy("mark").agg(F.min("id").alias("lowest"), F.max("id").alias("highest"),
-                                     (F.min("content") != F.max("content")).alias("mixed")).where("lowest < highest")
-    contents = runs.groupBy("mark", "content").agg(F.min("id").alias("first"))
-    judged = (runs.join(marks.select("mark", "mixed"), "mark").join(contents, ["mark", "content"])
-              .where((F.col("id") > F.col("first")) | F.col("mixed"))
-              .select("id", "body", "start", "strings", (F.col("id") > F.col("first")).alias("whole")))
+    # The runs are shuffled once, by mark; sorted by text within a mark, they serve both windows.
+    runs = find_runs(texts, length, gram).repartition("mark").select(
+        "id", "body", "mark", "strings", F.shiftright("place", 32).alias("start"),
+        F.col("place").bitwiseAND(F.lit(0xFFFFFFFF)).alias("content"))
+    same_mark, same_text = Window.partitionBy("mark"), Window.partitionBy("mark", "content")
+    judged = (runs.withColumn("whole", F.col("id") > F.min("id").over(same_text))
+              .withColumns({"shared": F.min("id").over(same_mark) < F.max("id").over(same_mark),
+                            "mixed": F.min("content").over(same_mark) != F.max("content").over(same_mark)})
+              .where(F.col("shared") & (F.col("whole") | F.col("mixed")))
+              .select("id", "body", "start", "strings", "whole"))
     judged = materialise(judged, "repeated-runs")
 
     edges = (judged.where("NOT whole").groupBy("id", "body")
              .agg(F.collect_set(F.struct("start", "strings")).alias("runs")))
-    strings = find_strings(texts.join(edges, ["id", "body"]), length).repartition("string")
-    earlier = strings.groupBy("string").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    single = strings.join(earlier, "string").where("id > first").select("id", "body", "start", F.lit(1).alias("strings"))
+    strings = find_strings(texts.join(edges, ["id", "body"]), length)
+    single = (strings.withColumn("first", F.min("id").over(Window.partitionBy("string"))).where("id > first")
+              .select("id", "body", "start", F.lit(1).alias("strings")))
 
     removed = (judged.where("whole").select("id", "body", "start", "strings").union(single).groupBy("id", "body")
                .agg(merged_spans(F.array_sort(F.collect_set(F.struct(
