@@ -163,6 +163,7 @@ def mark_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     strings = find_strings(texts.join(edges, ["id", "body"]), length)
     single = (strings.withColumn("first", F.min("id").over(Window.partitionBy("string"))).where("id > first")
               .select("id", "body", "start", F.lit(1).alias("strings")))
+    single = materialise(single, "repeated-strings")
 
     removed = (judged.where("whole").select("id", "body", "start", "strings").union(single).groupBy("id", "body")
                .agg(merged_spans(F.array_sort(F.collect_set(F.struct(
