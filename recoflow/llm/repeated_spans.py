@@ -2,7 +2,7 @@
 
 Every byte covered by a string of 50 bytes that also starts in a document with a smaller id is
 removed. Comparing all 50-byte strings would move many times the corpus, so neighbouring ones are
-handled together: of the 16-byte grams in a string the smallest hash is its mark, and a run is a
+handled together: of the 24-byte grams in a string the smallest hash is its mark, and a run is a
 stretch of neighbouring strings with the same mark. Equal strings have equal marks, which makes
 the search exact in two steps.
 
@@ -10,7 +10,7 @@ the search exact in two steps.
 2. Where a mark comes with different texts, at the edges of a repeated passage, the runs' single
    strings are compared.
 
-Only hashes and positions are shuffled, about one row for every 18 bytes of text.
+Only hashes and positions are shuffled, about one row for every 14 bytes of text.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from recoflow.llm.text import utf8
 from recoflow.sources.scratch import materialise
 
 STRING_BYTES = 50
-GRAM_BYTES = 16
+GRAM_BYTES = 24
 SEED = 11
 SMALLEST_ID = -(1 << 63)
 SPANS = "array<struct<start:bigint,end:bigint>>"
