@@ -148,7 +148,8 @@ def close_pairs(prints: DataFrame, max_distance: int) -> DataFrame:
 
 
 def group_keys(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_distance: int) -> DataFrame:
-    """Per distinct row: ``_key``, ``fingerprint``, ``group`` (one of its fingerprints) and ``component``."""
+    """Per distinct row: its ``_key``, how many ``copies`` the table has, its ``fingerprint``, ``group``
+    (named by one of its fingerprints) and ``component``."""
     @F.pandas_udf(T.LongType())
     def fingerprints(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
@@ -164,7 +165,8 @@ def group_keys(docs: DataFrame, id_col: str, text_col: str, shingle_words: int,
     named = (distinct.join(groups, "fingerprint", "left")
              .select("fingerprint", F.coalesce("component", "fingerprint").alias("group"),
                      F.when(F.col("component").isNull(), F.col("first")).otherwise(F.col("smallest")).alias("component")))
-    return marked.distinct().join(named, "fingerprint")
+    rows = marked.groupBy("_key", "fingerprint").agg(F.count(F.lit(1)).alias("copies"))
+    return rows.join(named, "fingerprint")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -175,7 +177,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     without an id belong to groups but never name one, so a group of such rows alone has the
     component NULL. Columns of ``docs`` named like a new column are replaced.
     """
-    keys = group_keys(docs, id_col, text_col, shingle_words, max_distance).drop("group")
+    keys = group_keys(docs, id_col, text_col, shingle_words, max_distance).drop("group", "copies")
     return (docs.drop("fingerprint", "component").withColumn("_key", row_key(id_col, text_col))
             .join(keys, "_key").drop("_key"))
 
@@ -184,9 +186,13 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """The row with the smallest id of every near-duplicate group; of repeated rows one stays."""
     keys = group_keys(docs, id_col, text_col, shingle_words, max_distance)
-    named = keys.where("_key.id IS NOT NULL").groupBy("group").agg(F.min("_key").alias("_key"))
+    first = F.min(F.struct("_key", "copies")).alias("first")
+    named = keys.where("_key.id IS NOT NULL").groupBy("group").agg(first)
     # Groups without any id keep a row all the same.
-    nameless = keys.where("component IS NULL").groupBy("group").agg(F.min("_key").alias("_key"))
-    chosen = named.union(nameless).select("_key")
-    return (docs.withColumn("_key", row_key(id_col, text_col)).join(chosen, "_key")
-            .dropDuplicates(["_key"]).select(*docs.columns))
+    nameless = keys.where("component IS NULL").groupBy("group").agg(first)
+    chosen = materialise(named.union(nameless).select("first.*"), "simhash-kept")
+    keyed = docs.withColumn("_key", row_key(id_col, text_col))
+    # Only repeated rows need a look at each other; both joins read one shuffle of the documents.
+    unique = keyed.join(chosen.where("copies = 1").select("_key"), "_key")
+    repeated = keyed.join(chosen.where("copies > 1").select("_key"), "_key").dropDuplicates(["_key"])
+    return unique.union(repeated).select(*docs.columns)
