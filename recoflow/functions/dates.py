@@ -6,8 +6,9 @@ import datetime as dt
 
 from pyspark.sql import Column, functions as F, types as T
 
-# 'YYYY-MM-DD', optionally followed by a time after a space or a 'T'.
-ISO_DAY_TEXT = r"^(\d{4}-\d{2}-\d{2})([ T].*)?$"
+# 'YYYY-MM-DD', optionally followed by a time (and zone) after a space or a 'T'.
+ISO_DAY_TEXT = (r"^\s*(\d{4}-\d{2}-\d{2})"
+                r"([ T]\d{1,2}:\d{2}(:\d{2}([.,]\d+)?)?\s?(Z|UTC|[+-]\d{2}(:?\d{2})?)?)?\s*$")
 
 
 def to_day(column: str | Column, data_type: T.DataType | None = None) -> Column:
@@ -23,8 +24,7 @@ def to_day(column: str | Column, data_type: T.DataType | None = None) -> Column:
         return c
     if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
         return F.to_date(c)
-    text = F.trim(c.cast("string"))
-    day_text = F.regexp_extract(text, ISO_DAY_TEXT, 1)
+    day_text = F.regexp_extract(c.cast("string"), ISO_DAY_TEXT, 1)
     return F.when(day_text != "", day_text.try_cast("date"))
 
 

@@ -23,8 +23,11 @@ def parse_supplemental(column: str | Column = "supplemental") -> dict[str, Colum
     and scalars are not valid. Missing keys or values of another type give NULL.
     """
     text = F.col(column) if isinstance(column, str) else column
-    variant = F.try_parse_json(text)
-    is_object = F.coalesce(F.schema_of_variant(variant).startswith("OBJECT<"), F.lit(False))
+    # The parser ignores what follows a complete value; inside an array and an object, anything
+    # but one value is an error.
+    variant = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))), "$.v", "variant")
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    is_object = F.coalesce(F.schema_of_variant(variant).startswith("OBJECT<") & alone, F.lit(False))
 
     def string_field(key: str) -> Column:
         path = f"$.{key}"

@@ -1,8 +1,9 @@
 """Entry points: one function per query, taking ``(spark, data_dir)`` plus optional parameters.
 
-``data_dir`` is a folder holding the tables as ``<name>.parquet``. Where a job has a run day
-(``as_of``) and none is given, the latest LAST_UPDATE present in the recommendations is used,
-resolved once with a one-column aggregate. Jobs with an ``output_path`` also publish their
+``data_dir`` is a folder holding the tables as ``<name>.parquet``. Where a report has a run day
+(``as_of``) and none is given, the latest LAST_UPDATE present in the recommendations is used, or
+today if there is none. The daily runners (``run_...``) use today, so that they notice when no
+data arrived. Jobs with an ``output_path`` also publish their
 result there the way the daily job does, and return the published table.
 """
 
@@ -11,14 +12,15 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
 
+from recoflow.functions.dates import as_date
 from recoflow.operators.checks import ALERT_SCHEMA
-from recoflow.plans import approx, business, core, graph, outlets, quality, segments, volume
+from recoflow.plans import alerts as alert_reports, approx, business, core, graph, outlets, quality, sales, segments, volume
 from recoflow.session import scratch_path
 from recoflow.sources.history import merge_history
 from recoflow.sources.incremental import load_new_recommendation_files, read_curated_recommendations
-from recoflow.sources.keyed import read_keyed_table, upsert_keyed_table
+from recoflow.sources.keyed import is_folder, read_keyed_table, upsert_keyed_table
 from recoflow.sources.sinks import export_violations, overwrite_partitions, read_partitioned
 from recoflow.sources.tables import Tables, table_path, typed_read_recommendations
 from recoflow.streaming import jobs as streams
@@ -29,8 +31,12 @@ def latest_update(recs: DataFrame) -> dt.date | None:
     return recs.agg(F.max("LAST_UPDATE")).first()[0]
 
 
+def today(spark: SparkSession) -> dt.date:
+    return spark.range(1).select(F.current_date()).first()[0]
+
+
 def _run_day(tables: Tables, as_of) -> dt.date:
-    return as_of if as_of is not None else latest_update(tables.recommendations)
+    return as_of or latest_update(tables.recommendations) or today(tables.spark)
 
 
 def _publish(df: DataFrame, output_path: str | None, by: list[str]) -> DataFrame:
@@ -113,7 +119,7 @@ def run_data_quality_checks(spark: SparkSession, data_dir: str, alerts_path: str
                             as_of=None) -> list[str]:
     """The daily check job: run the three checks, store alerts, export violations."""
     t = Tables(spark, data_dir)
-    day = _run_day(t, as_of)
+    day = as_of or today(spark)
     checks = core.data_quality_violations(t.recommendations, t.product_slim, t.products, day)
     alerts = core.data_quality_alerts(t.recommendations, t.product_slim, t.products, day)
     return publish_check_results(spark, checks, alerts, alerts_path, exports_path)
@@ -309,7 +315,7 @@ def run_all_checks(spark: SparkSession, data_dir: str, alerts_path: str, exports
                    as_of=None) -> list[str]:
     """The daily job over every check: store alerts and export the failing checks' rows."""
     t = Tables(spark, data_dir)
-    day = _run_day(t, as_of)
+    day = as_of or today(spark)
     results = quality.all_check_results(t.recommendations, t.product_slim, t.products, t.pocs, t.hpid_info, day)
     alerts = quality.alerts_from_results(results, day)
     return publish_check_results(spark, results, alerts, alerts_path, exports_path)
@@ -475,47 +481,52 @@ def recommendations_typed_read(spark: SparkSession, data_dir: str) -> DataFrame:
 # ``work_dir`` again to continue from its checkpoint.
 # ---------------------------------------------------------------------------------------------
 
-RECOMMENDATION_FILES = "recommendations.parquet"
-POCS_FILES = "pocs.parquet"
-PRODUCT_SLIM_FILES = "product_slim.parquet"
+def _files(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file-name pattern of a table stored as one file or as a folder of part files."""
+    path = table_path(data_dir, name)
+    return (path, "*.parquet") if is_folder(spark, path) else (data_dir, os.path.basename(path))
 
 
 def _work(spark: SparkSession, name: str, work_dir: str | None) -> str:
     return work_dir or scratch_path(spark, name)
 
 
-def recommendations_incremental_load(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                                     pattern: str = RECOMMENDATION_FILES) -> DataFrame:
+def recommendations_incremental_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load recommendation files not yet loaded into the curated table, exactly once each."""
     work = _work(spark, "recommendations_incremental_load", work_dir)
     table = os.path.join(work, "table")
-    load_new_recommendation_files(spark, data_dir, table, os.path.join(work, "checkpoint"), pattern)
+    folder, pattern = _files(spark, data_dir, "recommendations")
+    load_new_recommendation_files(spark, folder, table, os.path.join(work, "checkpoint"), pattern)
     return read_curated_recommendations(spark, table)
 
 
 def stream_recommendation_freshness(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Running rows and outlets per update day as recommendation files arrive."""
     work = _work(spark, "stream_recommendation_freshness", work_dir)
-    return streams.stream_recommendation_freshness(spark, data_dir, work, RECOMMENDATION_FILES)
+    folder, pattern = _files(spark, data_dir, "recommendations")
+    return streams.stream_recommendation_freshness(spark, folder, work, pattern)
 
 
 def stream_hourly_scoring_volume(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Rows scored per hour and model label as recommendation files arrive."""
     work = _work(spark, "stream_hourly_scoring_volume", work_dir)
-    return streams.stream_hourly_scoring_volume(spark, data_dir, work, RECOMMENDATION_FILES)
+    folder, pattern = _files(spark, data_dir, "recommendations")
+    return streams.stream_hourly_scoring_volume(spark, folder, work, pattern)
 
 
 def stream_min_rating_per_poc(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                               since=core.DEFAULT_SINCE) -> DataFrame:
     """The minimum-rating table kept current as recommendation files arrive."""
     work = _work(spark, "stream_min_rating_per_poc", work_dir)
-    return streams.stream_min_rating_per_poc(spark, data_dir, work, since, RECOMMENDATION_FILES)
+    folder, pattern = _files(spark, data_dir, "recommendations")
+    return streams.stream_min_rating_per_poc(spark, folder, work, since, pattern)
 
 
 def stream_pocs_current(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The current outlet master kept up to date as outlet files arrive."""
     work = _work(spark, "stream_pocs_current", work_dir)
-    return streams.stream_pocs_current(spark, data_dir, work, POCS_FILES)
+    folder, pattern = _files(spark, data_dir, "pocs")
+    return streams.stream_pocs_current(spark, folder, work, pattern)
 
 
 def stream_recent_recommendations(spark: SparkSession, data_dir: str, work_dir: str | None = None, as_of=None,
@@ -523,33 +534,38 @@ def stream_recent_recommendations(spark: SparkSession, data_dir: str, work_dir:
     """Recent recommendations with their business, appended as files arrive."""
     t = Tables(spark, data_dir)
     work = _work(spark, "stream_recent_recommendations", work_dir)
-    return streams.stream_recent_recommendations(spark, data_dir, work, t.hpid_info, _run_day(t, as_of), days,
-                                                 RECOMMENDATION_FILES)
+    folder, pattern = _files(spark, data_dir, "recommendations")
+    return streams.stream_recent_recommendations(spark, folder, work, t.hpid_info, _run_day(t, as_of), days,
+                                                 pattern)
 
 
 def stream_dedup_recommendations(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """First copies of recommendation rows, appended as files arrive."""
     work = _work(spark, "stream_dedup_recommendations", work_dir)
-    return streams.stream_dedup_recommendations(spark, data_dir, work, RECOMMENDATION_FILES)
+    folder, pattern = _files(spark, data_dir, "recommendations")
+    return streams.stream_dedup_recommendations(spark, folder, work, pattern)
 
 
 def stream_duplicate_products(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Product ids seen more than once, as slim product files arrive."""
     work = _work(spark, "stream_duplicate_products", work_dir)
-    return streams.stream_duplicate_products(spark, data_dir, work, PRODUCT_SLIM_FILES)
+    folder, pattern = _files(spark, data_dir, "product_slim")
+    return streams.stream_duplicate_products(spark, folder, work, pattern)
 
 
 def stream_recommendation_quarantine(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Quarantined recommendation rows, split off as files arrive."""
     work = _work(spark, "stream_recommendation_quarantine", work_dir)
-    return streams.stream_recommendation_quarantine(spark, data_dir, work, RECOMMENDATION_FILES)
+    folder, pattern = _files(spark, data_dir, "recommendations")
+    return streams.stream_recommendation_quarantine(spark, folder, work, pattern)
 
 
 def stream_late_rows(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                      max_files_per_trigger: int | None = 1) -> DataFrame:
     """Recommendation rows arriving after their update day was published."""
     work = _work(spark, "stream_late_rows", work_dir)
-    return streams.stream_late_rows(spark, data_dir, work, RECOMMENDATION_FILES,
+    folder, pattern = _files(spark, data_dir, "recommendations")
+    return streams.stream_late_rows(spark, folder, work, pattern,
                                     max_files_per_trigger=max_files_per_trigger)
 
 
@@ -563,6 +579,57 @@ def stale_day_streaks(spark: SparkSession, data_dir: str, start=None, end=None)
     return quality.stale_day_streaks(t.recommendations, t.product_slim, t.pocs, start, end)
 
 
+def alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored alert with the first and last day its check kept failing."""
+    return alert_reports.alert_history(Tables(spark, data_dir).alerts)
+
+
+def outlet_visit_list(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Products recommended to each active outlet on the run day, with readable names."""
+    t = Tables(spark, data_dir)
+    return sales.outlet_visit_list(t.recommendations, t.pocs, t.product_slim, _run_day(t, as_of))
+
+
+def model_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each pair of models rates the same products for the same outlets on the same day."""
+    return sales.model_head_to_head(Tables(spark, data_dir).recommendations)
+
+
+def daily_run(spark: SparkSession, data_dir: str, as_of=None, days: int = core.DEFAULT_DAYS, since=core.DEFAULT_SINCE,
+              business: str = core.DEFAULT_BUSINESS, work_dir: str | None = None) -> DataFrame:
+    """Publish both recommendation tables and run the three data checks: one row per job.
+
+    Tables, alerts and exported violations go to sub-folders of ``work_dir`` (default: a new
+    folder under the shared checkpoint root).
+    """
+    t, day, work = Tables(spark, data_dir), as_date(as_of or today(spark)), _work(spark, "daily_run", work_dir)
+    published = {
+        "min_rating_per_poc": (core.min_rating_per_poc(t.recommendations, since), ["LAST_UPDATE"]),
+        "recent_recommendations": (core.recent_recommendations(t.recommendations, t.hpid_info, day, days),
+                                   ["CREATED_DATE", "business"]),
+    }
+    report = []
+    for job, (rows, by) in published.items():
+        counted = Observation(job)  # counts the rows while they are written
+        overwrite_partitions(rows.observe(counted, F.count(F.lit(1)).alias("rows")), os.path.join(work, job), by)
+        report.append((job, day, counted.get["rows"], False))
+    fresh = core.recommendation_freshness(t.recommendations, day).first()
+    report.append(("recommendation_freshness", day, fresh.row_count, fresh.row_count == 0))
+    for job, violations in (("duplicate_products", core.duplicate_products(t.product_slim)),
+                            ("brand_pack_conflicts", core.brand_pack_conflicts(t.products, business))):
+        count = violations.persist().count()  # computed once for the count and the export
+        if count:
+            export_violations(violations, os.path.join(work, "violations", day.isoformat(), job))
+        violations.unpersist()
+        report.append((job, day, count, count > 0))
+    result = spark.createDataFrame(report, "job string, run_date date, rows long, alert boolean")
+    alerts = result.where("alert").select(
+        F.col("rows").alias("observed"), F.concat_ws(" ", "job", F.lit("failed:"), "rows", F.lit("rows")).alias("message"),
+        F.col("run_date").alias("check_date"), F.col("job").alias("check_name"))
+    overwrite_partitions(alerts, os.path.join(work, "alerts"), ["check_date", "check_name"])
+    return result
+
+
 def run_freshness_backfill(spark: SparkSession, data_dir: str, alerts_path: str, start=None, end=None) -> int:
     """Run the recommendation freshness check for every day of a range and store one
     recommendation_freshness alert per stale day (partitioned by check_date, check_name).

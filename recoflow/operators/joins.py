@@ -6,32 +6,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, functions as F
 
-# A dimension side is broadcast only when its projected row count is at most this many rows;
-# above it the join falls back to a shuffle join (with adaptive skew splitting).
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it, so its size is proven, not assumed.
-
-    The count stops early: it asks for at most ``max_rows + 1`` rows.
-    """
-    size = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if size <= max_rows else df
-
-
-def enrich(fact: DataFrame, dim: DataFrame, on: Sequence[str], columns: Sequence[str],
-           max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def enrich(fact: DataFrame, dim: DataFrame, on: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Left-join dimension columns onto facts.
 
     Unmatched facts keep NULL columns; a key repeated in the dimension repeats the fact once
     per dimension row. The dimension is projected to the key and wanted columns first and rows
-    with a NULL key are dropped (they can never match), then broadcast if it is proven small.
+    with a NULL key are dropped (they can never match); Spark broadcasts it if its bytes allow.
     """
     side = dim.select(*on, *columns)
     for key in on:
         side = side.where(F.col(key).isNotNull())
-    return fact.join(broadcast_if_small(side, max_broadcast_rows), list(on), "left")
+    return fact.join(side, list(on), "left")
 
 
 def rows_for_keys(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:

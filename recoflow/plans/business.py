@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, functions as F
 from recoflow.functions.supplemental import parse_supplemental
 from recoflow.functions.values import number_or_null, row_total
 from recoflow.operators.filters import since as since_filter
-from recoflow.operators.joins import broadcast_if_small
 from recoflow.operators.ranking import first_per_group, top_k_per_group
 from recoflow.plans import core
 from recoflow.sources.tables import PRODUCT_SLIM_COLUMNS, RECOMMENDATION_COLUMNS
@@ -68,7 +67,7 @@ def min_rating_per_poc_for_business(recs: DataFrame, hpid_info: DataFrame,
     """
     groups = (hpid_info.where((F.col("business") == F.lit(business)) & F.col("HIGH_pid").isNotNull())
               .select("HIGH_pid").distinct())
-    kept = since_filter(recs, "LAST_UPDATE", since).join(broadcast_if_small(groups), "HIGH_pid", "left_semi")
+    kept = since_filter(recs, "LAST_UPDATE", since).join(groups, "HIGH_pid", "left_semi")
     return first_per_group(kept, ["poc_code", "LAST_UPDATE"], core.MIN_RATING_ORDER).select(
         *core.MIN_RATING_COLUMNS)
 
@@ -159,7 +158,7 @@ def product_reach(recs: DataFrame, product_slim: DataFrame) -> DataFrame:
                     F.avg(number_or_null("rating")).alias("mean_rating")))
     listed = (product_slim.where(F.col("pid").isNotNull()).select("pid").distinct()
               .withColumn("listed", F.lit(True)))
-    return (per_pid.join(broadcast_if_small(listed), "pid", "left")
+    return (per_pid.join(listed, "pid", "left")
             .select("pid", "rows", "outlets", "days", "mean_rating",
                     F.coalesce("listed", F.lit(False)).alias("listed")))
 

@@ -1,42 +1,21 @@
-"""Families of product groups linked through shared brand-packs (connected components).
-
-Groups and brand-packs form a bipartite graph. Labels propagate as distributed joins and
-aggregates: each pack takes the smallest label of its groups, each group the smallest label
-of its packs, until no label changes. Every round's labels are checkpointed to the shared
-checkpoint folder, so lineage stays short and a lost executor recomputes one round only.
-The driver only sees one count per round.
-"""
+"""Families of product groups linked through shared brand-packs (connected components)."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from recoflow.session import ensure_checkpoint_dir
-
-MAX_ROUNDS = 200
+from recoflow.operators.components import connected_components
 
 
-def brand_pack_components(products: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def brand_pack_components(products: DataFrame) -> DataFrame:
     """Per product group: the smallest group id of its component, and the component size."""
-    ensure_checkpoint_dir(products.sparkSession)
-    nodes = products.where(F.col("HIGH_pid").isNotNull()).select("HIGH_pid").distinct()
-    edges = (products.where(F.col("HIGH_pid").isNotNull() & F.col("brand_pack").isNotNull())
-             .select("HIGH_pid", "brand_pack").distinct().checkpoint())
-    labels = nodes.select("HIGH_pid", F.col("HIGH_pid").alias("component")).checkpoint()
-    for _ in range(max_rounds):
-        pack_label = (edges.join(labels, "HIGH_pid")
-                      .groupBy("brand_pack").agg(F.min("component").alias("pack_component")))
-        offered = (edges.join(pack_label, "brand_pack")
-                   .groupBy("HIGH_pid").agg(F.min("pack_component").alias("offered")))
-        updated = (labels.join(offered, "HIGH_pid", "left")
-                   .select("HIGH_pid", F.least("component", F.coalesce("offered", "component")).alias("component"),
-                           (F.col("offered") < F.col("component")).alias("_changed"))
-                   .checkpoint())
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    groups = products.where(F.col("HIGH_pid").isNotNull())
+    pairs = groups.where(F.col("brand_pack").isNotNull()).select("HIGH_pid", "brand_pack").distinct()
+    # A pack links all its groups to the smallest of them.
+    hubs = pairs.groupBy("brand_pack").agg(F.min("HIGH_pid").alias("hub"))
+    linked = connected_components(pairs.join(hubs, "brand_pack"), "HIGH_pid", "hub")
+    labels = (groups.select("HIGH_pid").distinct()
+              .join(linked.withColumnRenamed("node", "HIGH_pid"), "HIGH_pid", "left")
+              .select("HIGH_pid", F.coalesce("component", "HIGH_pid").alias("component")))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select("HIGH_pid", "component", "size")

@@ -15,7 +15,7 @@ from recoflow.functions.dates import as_date, to_day
 from recoflow.operators.checks import (alert_when_rows, alert_when_stale, dependency_violations,
                                        duplicate_keys, freshness)
 from recoflow.operators.filters import lookback
-from recoflow.operators.joins import broadcast_if_small, rows_for_keys
+from recoflow.operators.joins import rows_for_keys
 from recoflow.plans import core
 from recoflow.plans.outlets import pocs_freshness
 from recoflow.sources.tables import RECOMMENDATION_COLUMNS, RECOMMENDATION_SCHEMA
@@ -364,7 +364,7 @@ def orphan_high_pid_recommendations(recs: DataFrame, hpid_info: DataFrame) -> Da
     known = (hpid_info.where(F.col("HIGH_pid").isNotNull()).select("HIGH_pid").distinct()
              .withColumn("_known", F.lit(True)))
     orphan = F.col("HIGH_pid").isNotNull() & F.col("_known").isNull()
-    return (per_group.join(broadcast_if_small(known), "HIGH_pid", "left")
+    return (per_group.join(known, "HIGH_pid", "left")
             .groupBy("LAST_UPDATE")
             .agg(F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).alias("orphan_rows"),
                  F.count(F.when(orphan, F.col("HIGH_pid"))).alias("orphan_groups"),
@@ -391,7 +391,7 @@ def orphan_pid_recommendations(recs: DataFrame, product_slim: DataFrame) -> Data
                .agg(row_total().alias("rows"), F.count_distinct("poc_code").alias("outlets"),
                     F.min("LAST_UPDATE").alias("first_day"), F.max("LAST_UPDATE").alias("last_day")))
     listed = product_slim.where(F.col("pid").isNotNull()).select("pid").distinct()
-    return per_pid.join(broadcast_if_small(listed), "pid", "left_anti")
+    return per_pid.join(listed, "pid", "left_anti")
 
 
 ORPHAN_PID_RECOMMENDATIONS_SQL = """
@@ -436,8 +436,8 @@ def recommendation_group_mismatch(recs: DataFrame, products: DataFrame) -> DataF
                      .agg(F.sort_array(F.collect_set("HIGH_pid")).alias("master_groups")))
     master_pairs = (products.where(F.col("SKU_ID").isNotNull() & F.col("HIGH_pid").isNotNull())
                     .select(F.col("SKU_ID").alias("pid"), "HIGH_pid").distinct())
-    return (pairs.join(broadcast_if_small(master_pairs), ["pid", "HIGH_pid"], "left_anti")
-            .join(broadcast_if_small(master_groups), "pid")
+    return (pairs.join(master_pairs, ["pid", "HIGH_pid"], "left_anti")
+            .join(master_groups, "pid")
             .select("pid", "HIGH_pid", "rows", "master_groups"))
 
 
@@ -464,7 +464,7 @@ def enrichment_coverage(recs: DataFrame, hpid_info: DataFrame, as_of: dt.date |
                .groupBy("HIGH_pid").agg(row_total().alias("_m")))
     m = F.coalesce(F.col("_m"), F.lit(0))
     return (kept.select("CREATED_DATE", "HIGH_pid")
-            .join(broadcast_if_small(per_key), "HIGH_pid", "left")
+            .join(per_key, "HIGH_pid", "left")
             .groupBy("CREATED_DATE")
             .agg(row_total().alias("input_rows"), F.sum(F.greatest(m, F.lit(1))).alias("output_rows"),
                  F.count(F.when(m == 0, 1)).alias("unmatched_rows"),

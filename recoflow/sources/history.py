@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from recoflow.operators.ranking import first_per_group
 from recoflow.plans.outlets import HISTORY_COLUMNS, history_intervals
-from recoflow.sources.keyed import BUCKET, DEFAULT_BUCKETS, rewrite_buckets, with_bucket
+from recoflow.sources.keyed import BUCKET, DEFAULT_BUCKETS, rewrite_buckets, stored_buckets, with_bucket
 
 VERSION_COLUMNS = ["poc_code", "valid_from", "channel", "segment", "is_active"]
 
 
 def merge_history(spark: SparkSession, pocs: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Merge the versions found in ``pocs`` into the history table at ``path``."""
+    buckets = stored_buckets(spark, path, buckets)
     new_versions = (pocs.where(F.col("poc_code").isNotNull() & F.col("updated_at").isNotNull())
                     .select("poc_code", F.col("updated_at").alias("valid_from"), "channel", "segment",
                             "is_active", F.lit(None).cast("timestamp_ntz").alias("valid_to"),

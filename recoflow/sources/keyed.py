@@ -10,6 +10,7 @@ not from the table being rewritten. Applying the same rows again leaves the tabl
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
@@ -17,23 +18,69 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from recoflow.operators.ranking import OrderKey, first_per_group
-from recoflow.session import ensure_checkpoint_dir
 
 BUCKET = "key_bucket"
 DEFAULT_BUCKETS = 64
 
 
+PENDING, APPLIED, BUCKET_COUNT = "_pending-", "_APPLIED", "_buckets-"
+
+
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return fs.exists(hpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _file_system(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def _entries(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    fs, hpath = _file_system(spark, path)
+    names = [f.getPath().getName() for f in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return sorted(name for name in names if name.startswith(prefix))
+
+
+def stored_buckets(spark: SparkSession, path: str, wanted: int) -> int:
+    """The bucket count the table was created with; a new table gets the wanted one."""
+    for name in _entries(spark, path, BUCKET_COUNT):
+        return int(name.removeprefix(BUCKET_COUNT))
+    if path_exists(spark, path):
+        return DEFAULT_BUCKETS
+    fs, marker = _file_system(spark, f"{path}/{BUCKET_COUNT}{wanted}")
+    fs.mkdirs(marker)
+    return wanted
+
+
+def _replace_partitions(rows: DataFrame, path: str, column: str) -> None:
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
+
+
+def finish_pending(spark: SparkSession, path: str, column: str) -> None:
+    """Replay the updates that a stopped run had written completely but maybe not moved in."""
+    for name in _entries(spark, path, PENDING):
+        folder = f"{path}/{name}"
+        if path_exists(spark, f"{folder}/_SUCCESS") and not path_exists(spark, f"{folder}/{APPLIED}"):
+            _replace_partitions(spark.read.parquet(folder), path, column)
+            fs, marker = _file_system(spark, f"{folder}/{APPLIED}")
+            fs.mkdirs(marker)
+
+
 def with_bucket(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
     return df.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
 
 
+def holds_table(spark: SparkSession, path: str) -> bool:
+    """Whether the table has any partition yet."""
+    return any("=" in name for name in _entries(spark, path, ""))
+
+
 def rewrite_buckets(spark: SparkSession, updates: DataFrame, path: str, bucket_keys: Sequence[str],
                     combine: Callable[[DataFrame], DataFrame], buckets: int = DEFAULT_BUCKETS,
                     partition_by: str | None = None) -> None:
@@ -43,8 +90,8 @@ def rewrite_buckets(spark: SparkSession, updates: DataFrame, path: str, bucket_k
     given: a key column such as a day, so an update rewrites only the days it carries.
     ``combine`` receives rows carrying the partition column and must keep it.
     """
-    ensure_checkpoint_dir(spark)
     column = partition_by or BUCKET
+    finish_pending(spark, path, column)
     new_rows = updates if partition_by else with_bucket(updates, bucket_keys, buckets)
     # The update rows are used twice (the partitions they touch, then the merge); keeping them
     # spares a second evaluation, e.g. of a streaming micro-batch's stateful aggregate.
@@ -53,7 +100,7 @@ def rewrite_buckets(spark: SparkSession, updates: DataFrame, path: str, bucket_k
         # The partitions to rewrite reach the driver: at most `buckets` integers, or the
         # distinct partition values of one update (the days of a delivery).
         touched = [r[0] for r in new_rows.select(column).distinct().collect()]
-        if path_exists(spark, path):
+        if holds_table(spark, path):
             if not touched:
                 return
             # The schema is given, so a table whose writes so far held no rows still reads.
@@ -66,12 +113,13 @@ def rewrite_buckets(spark: SparkSession, updates: DataFrame, path: str, bucket_k
             candidates = stored.unionByName(new_rows.select(*stored.columns))
         else:
             candidates = new_rows
-        merged = combine(candidates).checkpoint(eager=True)
-        (write_layout(merged, column, bucket_keys, len(touched))
-         .write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(column)
-         .parquet(path))
+        pending = f"{path}/{PENDING}{uuid.uuid4().hex}"
+        merged = combine(candidates)
+        write_layout(merged, column, bucket_keys, len(touched)).write.parquet(pending)
+        stored = spark.read.schema(merged.schema).parquet(pending)
+        _replace_partitions(write_layout(stored, column, bucket_keys, len(touched)), path, column)
+        fs, folder = _file_system(spark, pending)
+        fs.delete(folder, True)
     finally:
         new_rows.unpersist()
 
@@ -104,6 +152,7 @@ def upsert_keyed_table(spark: SparkSession, updates: DataFrame, path: str, keys:
     """
     if partition_by is not None and partition_by not in keys:
         raise ValueError("partition_by must be one of the key columns")
+    buckets = stored_buckets(spark, path, buckets)
     rewrite_buckets(spark, updates, path, keys, lambda rows: first_per_group(rows, keys, order_by), buckets,
                     partition_by)
 

@@ -11,8 +11,8 @@ def overwrite_partitions(df: DataFrame, path: str, by: list[str] | tuple[str, ..
     Dynamic partition overwrite is set on this write only, so the session is untouched. The
     rebalance hint lets adaptive execution size the write tasks and split a hot partition
     value over several tasks, instead of each input task writing a small file into every
-    partition. Files are staged and swapped in at job commit, so a stopped run leaves the
-    table as it was and a rerun leaves the same table as one clean run.
+    partition. Files are staged and swapped in at job commit; a run stopped during the swap can
+    leave partitions missing, and a rerun with the same rows restores them.
     """
     (df.hint("rebalance", *by)
        .write.mode("overwrite")

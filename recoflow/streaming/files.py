@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+# A delivery may be dated long before the newest file (backfills, copies that keep their time).
+# Spark skips files older than this and remembers the names of all younger ones.
+MAX_FILE_AGE = "3650d"
+
 
 def file_stream(spark: SparkSession, folder: str, pattern: str | None = None, schema: StructType | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -21,7 +25,7 @@ def file_stream(spark: SparkSession, folder: str, pattern: str | None = None, sc
         if pattern:
             reader = reader.option("pathGlobFilter", pattern)
         schema = reader.parquet(folder).schema
-    stream = spark.readStream.schema(schema)
+    stream = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if pattern:
         stream = stream.option("pathGlobFilter", pattern)
     if max_files_per_trigger:

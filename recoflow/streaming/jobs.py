@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from recoflow.functions.labels import normalise_label
 from recoflow.functions.values import is_number, row_total
 from recoflow.operators.filters import lookback, since as since_filter
-from recoflow.operators.joins import broadcast_if_small
 from recoflow.operators.ranking import first_per_group
 from recoflow.plans import core
 from recoflow.plans.outlets import latest_poc_order
@@ -65,7 +64,9 @@ def stream_hourly_scoring_volume(spark: SparkSession, folder: str, work_dir: str
     and upserted. The state holds one small row per (hour, label).
     """
     paths = layout(work_dir)
-    hour = F.date_trunc("hour", F.col("recommendation_ts")).cast("timestamp_ntz")
+    # Without a detour through a time zone, in which some hours do not exist.
+    hour = F.expr("recommendation_ts - make_dt_interval(0, 0, minute(recommendation_ts), "
+                  "extract(SECOND FROM recommendation_ts))")
     counts = (file_stream(spark, folder, pattern, max_files_per_trigger=max_files_per_trigger)
               .groupBy(hour.alias("hour_start"), normalise_label("model_type").alias("model_label"))
               .agg(row_total().alias("rows"), F.count(F.when(is_number("rating"), 1)).alias("rated_rows")))
@@ -125,7 +126,7 @@ def stream_recent_recommendations(spark: SparkSession, folder: str, work_dir: st
     dim = hpid_info.where(F.col("HIGH_pid").isNotNull()).select("HIGH_pid", "business")
     rows = lookback(file_stream(spark, folder, pattern, max_files_per_trigger=max_files_per_trigger),
                     "CREATED_DATE", as_of, days)
-    enriched = rows.join(broadcast_if_small(dim), "HIGH_pid", "left").select(*RECOMMENDATION_COLUMNS, "business")
+    enriched = rows.join(dim, "HIGH_pid", "left").select(*RECOMMENDATION_COLUMNS, "business")
     writer = (enriched.writeStream.format("parquet").outputMode("append")
               .partitionBy("CREATED_DATE", "business").option("path", paths["table"]))
     run(writer, paths["checkpoint"], trigger)
@@ -232,11 +233,11 @@ def stream_late_rows(spark: SparkSession, folder: str, work_dir: str, pattern: s
                      trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Rows arriving after their update day was already published.
 
-    A day is published by the first micro-batch that carries rows of it (the daily results
-    for that day go out with that batch). A row of a day published by an earlier batch is
-    late: it is reported with the batch it arrived in and the batch that published its day.
-    Late rows are written to a table partitioned by arrival batch with dynamic overwrite and
-    the published days are upserted (earliest batch wins), so replays change nothing.
+    A day counts as published once a micro-batch has brought rows of a later day, so a day split
+    over two deliveries has no late rows. A row of a published day is reported with the batch it
+    arrived in and the batch that published its day. Late rows are written to a table partitioned
+    by arrival batch with dynamic overwrite, and each latest day is stored with the first batch
+    that reached it, so replays change nothing.
     """
     paths = layout(work_dir)
     rows = (file_stream(spark, folder, pattern, max_files_per_trigger=max_files_per_trigger)
@@ -245,14 +246,19 @@ def stream_late_rows(spark: SparkSession, folder: str, work_dir: str, pattern: s
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         if path_exists(session, paths["state_table"]):
-            published = (read_keyed_table(session, paths["state_table"])
-                         .where(F.col("published_batch") < batch_id))
-            late = (batch.join(broadcast_if_small(published), "LAST_UPDATE")
+            reached = (read_keyed_table(session, paths["state_table"])
+                       .where(F.col("published_batch") < batch_id).withColumnRenamed("LAST_UPDATE", "later_day"))
+            # Both sides hold one row per calendar day at most.
+            published = (batch.select("LAST_UPDATE").distinct()
+                         .join(reached, F.col("later_day") > F.col("LAST_UPDATE"))
+                         .groupBy("LAST_UPDATE").agg(F.min("published_batch").alias("published_batch")))
+            late = (batch.join(published, "LAST_UPDATE")
                     .select(*RECOMMENDATION_COLUMNS, "published_batch",
                             F.lit(batch_id).cast("long").alias("arrival_batch")))
             overwrite_partitions(late, paths["table"], ["arrival_batch"])
-        days = batch.select("LAST_UPDATE").distinct().withColumn("published_batch", F.lit(batch_id).cast("long"))
-        upsert_keyed_table(session, days, paths["state_table"], ["LAST_UPDATE"], [F.col("published_batch").asc()])
+        latest = (batch.agg(F.max("LAST_UPDATE").alias("LAST_UPDATE")).where("LAST_UPDATE IS NOT NULL")
+                  .withColumn("published_batch", F.lit(batch_id).cast("long")))
+        upsert_keyed_table(session, latest, paths["state_table"], ["LAST_UPDATE"], [F.col("published_batch").asc()])
 
     run(rows.writeStream.foreachBatch(merge), paths["checkpoint"], trigger)
     schema = T.StructType(list(RECOMMENDATION_SCHEMA.fields) + [T.StructField("published_batch", T.LongType()),

@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("recommendations", "pocs", "hpid_info", "products", "product_slim")
+TABLES = ("recommendations", "pocs", "hpid_info", "products", "product_slim", "alerts")
 
 
 def data_root() -> str:

@@ -160,3 +160,17 @@ def test_keyed_table_whose_first_update_is_empty_reads_by_schema(spark, workdir)
     assert read_keyed_table(spark, path, schema).count() == 0
     upsert_keyed_table(spark, spark.createDataFrame([(1, 2)], schema), path, ["k"], [F.col("v").desc()])
     assert [tuple(r) for r in read_keyed_table(spark, path, schema).collect()] == [(1, 2)]
+
+
+def test_an_update_stopped_midway_is_finished_by_the_next(spark, workdir):
+    path = os.path.join(workdir, "table")
+    rows = spark.range(200).select(F.col("id").alias("k"), F.lit(1).alias("v"))
+    upsert_keyed_table(spark, rows, path, ["k"], [F.col("v").desc()], buckets=4)
+    # As if the job had been stopped after the old partition was deleted: its rows are only pending.
+    bucket = spark.read.parquet(path).where("key_bucket = 2")
+    bucket.write.parquet(os.path.join(path, "_pending-stopped"))
+    os.rename(os.path.join(path, "key_bucket=2"), os.path.join(workdir, "lost"))
+    newer = spark.createDataFrame([(7, 2)], "k long, v int")
+    upsert_keyed_table(spark, newer, path, ["k"], [F.col("v").desc()], buckets=9)  # the table keeps its 4
+    stored = {r.k: r.v for r in read_keyed_table(spark, path).collect()}
+    assert stored == {k: 2 if k == 7 else 1 for k in range(200)} and read_keyed_table(spark, path).count() == 200

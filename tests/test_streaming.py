@@ -4,9 +4,11 @@ final tables must equal the batch jobs over all files, with no row counted twice
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import functions as F
 
+from recoflow import jobs
 from recoflow.plans import core, outlets, quality
 from recoflow.sources.incremental import (load_new_recommendation_files, processed_files,
                                           read_curated_recommendations)
@@ -75,9 +77,9 @@ def test_dedup_stream_drops_late_repeats(spark, workdir):
 def test_late_rows_are_reported_with_their_batches(spark, workdir):
     _, _, result = _deliver_and_run(spark, workdir, streams.stream_late_rows)
     late = sorted((r.poc_code or -1, r.HIGH_pid, r.published_batch, r.arrival_batch) for r in result.collect())
-    # Day 1 was published by the first delivery and day 2 by the second; the third re-sends
-    # two rows of day 1 and brings one more of day 2. Its day-3 row is not late.
-    assert late == [(-1, 10, 1, 2), (1, 11, 0, 2), (2, 14, 0, 2)]
+    # Day 1 was published when the second delivery brought rows of day 2; the third brings two more
+    # rows of day 1. No earlier delivery went beyond day 2.
+    assert late == [(1, 11, 1, 2), (2, 14, 1, 2)]
 
 
 def test_quarantine_stream_splits_every_row_once(spark, workdir):
@@ -139,3 +141,13 @@ def test_pocs_current_stream_ignores_older_versions(spark, workdir):
     expected = outlets.pocs_current(spark.read.option("pathGlobFilter", "pocs-*.parquet").parquet(folder))
     assert same_rows(result.collect(), expected.collect())
     assert result.where("poc_code = 1").first().channel == "Bar"
+
+
+def test_old_files_are_loaded_and_a_folder_table_streams(spark, workdir):
+    folder = os.path.join(workdir, "recommendations.parquet")
+    for i, rows in enumerate(DELIVERIES):
+        write_file(folder, f"part-{i}.parquet", rows, RECOMMENDATION_ARROW)
+    month_ago = time.time() - 30 * 86400
+    os.utime(os.path.join(folder, "part-1.parquet"), (month_ago, month_ago))
+    loaded = jobs.recommendations_incremental_load(spark, workdir, os.path.join(workdir, "work"))
+    assert loaded.count() == sum(map(len, DELIVERIES))
