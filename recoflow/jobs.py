@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from recoflow.functions.dates import as_date
 from recoflow.operators.checks import ALERT_SCHEMA
@@ -21,6 +21,7 @@ from recoflow.session import scratch_path
 from recoflow.sources.history import merge_history
 from recoflow.sources.incremental import load_new_recommendation_files, read_curated_recommendations
 from recoflow.sources.keyed import is_folder, read_keyed_table, upsert_keyed_table
+from recoflow.sources.scratch import ScratchTable
 from recoflow.sources.sinks import export_violations, overwrite_partitions, read_partitioned
 from recoflow.sources.tables import Tables, table_path, typed_read_recommendations
 from recoflow.streaming import jobs as streams
@@ -610,9 +611,10 @@ def daily_run(spark: SparkSession, data_dir: str, as_of=None, days: int = core.D
     }
     report = []
     for job, (rows, by) in published.items():
-        counted = Observation(job)  # counts the rows while they are written
-        overwrite_partitions(rows.observe(counted, F.count(F.lit(1)).alias("rows")), os.path.join(work, job), by)
-        report.append((job, day, counted.get["rows"], False))
+        computed = ScratchTable(rows, job)  # so that the count needs no second run
+        overwrite_partitions(computed.rows, os.path.join(work, job), by)
+        report.append((job, day, computed.rows.count(), False))
+        computed.drop()
     fresh = core.recommendation_freshness(t.recommendations, day).first()
     report.append(("recommendation_freshness", day, fresh.row_count, fresh.row_count == 0))
     for job, violations in (("duplicate_products", core.duplicate_products(t.product_slim)),

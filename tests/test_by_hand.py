@@ -58,3 +58,5 @@ def test_the_daily_run_reports_every_job(spark, odd_dir, workdir):
     assert report["min_rating_per_poc"]["rows"] == jobs.min_rating_per_poc(spark, odd_dir).count()
     assert report["duplicate_products"].alert == (jobs.duplicate_products(spark, odd_dir).count() > 0)
     assert not report["recent_recommendations"].alert
+    late = {r.job: r for r in jobs.daily_run(spark, odd_dir).collect()}  # today: nothing has arrived
+    assert late["recommendation_freshness"].alert and late["recent_recommendations"]["rows"] == 0
