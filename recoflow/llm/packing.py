@@ -15,9 +15,12 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +33,7 @@ from recoflow.llm.text import utf8
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
 MAX_OPEN_WINDOWS = 512
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
 TOKEN_BYTES = 4
 
 # The vocabulary splits a word into letters, single digits, other characters and English
@@ -39,6 +42,19 @@ TOKEN_BYTES = 4
 LATIN_WORD = re.compile("[!-~À-ÿ]+")
 LATIN_PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
 
+# The vocabulary spells a text's UTF-8 bytes as characters: printable Latin-1 characters stand for
+# their own byte, and the other bytes, in order, are the characters from 256 on.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+SPELLED_BYTES = {byte: 256 + n for n, byte in enumerate(b for b in range(256) if b not in PRINTABLE)}
+
+
+def little_endian(ids: list[int]) -> bytes:
+    """Token ids as unsigned 32-bit numbers."""
+    numbers = array("I", ids)
+    if sys.byteorder == "big":
+        numbers.byteswap()
+    return numbers.tobytes()
+
 
 class WordTokens(dict):
     """Token ids, as little-endian 32-bit bytes, of white-space separated words.
@@ -51,12 +67,15 @@ class WordTokens(dict):
         super().__init__()
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        self._merge = self._tokenizer.model.tokenize
         self._pieces: dict[str, bytes] = {}
 
-    def _encode(self, piece: str) -> bytes:
+    def _piece(self, piece: str) -> bytes:
+        """Ids of a piece of a Latin-1 word, which needs no more cutting or normalising."""
         ids = self._pieces.get(piece)
         if ids is None:
-            ids = np.array(self._tokenizer.encode(piece, add_special_tokens=False).ids, dtype="<u4").tobytes()
+            spelled = piece if piece.isascii() else piece.encode().decode("latin-1").translate(SPELLED_BYTES)
+            ids = little_endian([token.id for token in self._merge(spelled)])
             if len(self._pieces) >= CACHED_WORDS:
                 self._pieces.clear()
             self._pieces[piece] = ids
@@ -65,9 +84,9 @@ class WordTokens(dict):
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
         if LATIN_WORD.fullmatch(text) and "<|" not in text:
-            ids = b"".join(map(self._encode, LATIN_PIECES.findall(text.lower())))
+            ids = b"".join(map(self._piece, LATIN_PIECES.findall(text.lower())))
         else:
-            ids = self._encode(text)
+            ids = little_endian(self._tokenizer.encode(text, add_special_tokens=False).ids)
         if len(self) >= CACHED_WORDS:
             self.clear()
         self[word] = ids
@@ -77,6 +96,12 @@ class WordTokens(dict):
         return b"".join(map(self.__getitem__, utf8(text).split())) + END_OF_DOCUMENT.to_bytes(TOKEN_BYTES, "little")
 
 
+@lru_cache(maxsize=1)
+def word_tokens(tokenizer_file: str) -> WordTokens:
+    """One memory of words per Python worker, which keeps it from task to task."""
+    return WordTokens(tokenizer_file)
+
+
 class Piece(NamedTuple):
     """Part of a document that lies in one sequence."""
     doc_id: int | None
@@ -198,7 +223,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, id_col: s
     schema = pa.schema([(name, pa.int64()) for name in ("doc_id", *PIECE_FIELDS)])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokens(tokenizer_file)
+        words = word_tokens(tokenizer_file)
         # A partition's sequences are numbered within a range of its own.
         packer = WindowPacker(size, first_id=TaskContext.get().partitionId() << 40)
 
