@@ -1,13 +1,13 @@
 """Corpus operators on small tables built here; all texts, ids and credentials are made up for the tests."""
 
-import hashlib
-import re
+import os
+import random
 
 import pytest
 
 from recoflow.llm.decontamination import mark_contaminated
 from recoflow.llm.language_id import identify_languages, labelled_examples
-from recoflow.llm.packing import END_OF_DOCUMENT, pack_documents
+from recoflow.llm.packing import END_OF_DOCUMENT, WordTokens, pack_documents
 from recoflow.llm.quality_classifier import document_statistics, fit_quality_model, isotonic
 from recoflow.llm.quality_rules import apply_quality_rules, fit_classifier
 from recoflow.llm.repeated_spans import kept_bytes, mark_repeated_spans
@@ -133,3 +133,13 @@ def test_packing_places_every_token_once(spark):
         assert group.offset.tolist() == [0, *ends[:-1]] and ends[-1] <= 4096
         assert ends[-1] == 4096 or ends[-1] & (ends[-1] - 1) == 0
     assert pieces[pieces.doc_id == 1].length.tolist() == [1] and END_OF_DOCUMENT == 2
+
+
+def test_word_tokens_equal_those_of_the_whole_text():
+    from tokenizers import Tokenizer
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    whole, words, chance = Tokenizer.from_file(file), WordTokens(file), random.Random(1)
+    parts = [*"aAbZ 's09\t\n\x1c\x85\xa0\u3000\u0301ÀÉß×éİſµª.,!<|>_-中🙂", "'re", "'LL", "<|endoftext|>", "Straße"]
+    for text in ["", *["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(3000)]]:
+        ids = [*whole.encode(text, add_special_tokens=False).ids, END_OF_DOCUMENT]
+        assert words.document(text) == b"".join(i.to_bytes(4, "little") for i in ids), text
