@@ -75,17 +75,18 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def string_runs(data: bytes, length: int, gram: int) -> tuple[np.ndarray, ...]:
-    """Mark, place and number of strings of every run.
+    """Mark, hash of the text, and place of every run.
 
-    The place holds where the run starts (upper half) and a hash of its text (lower half): rows of
-    few bytes matter here, as every document sends out hundreds.
+    The place holds where the run starts (upper half) and its number of strings (lower half): rows
+    of few bytes matter here, as every document sends out hundreds. The hash keeps all its bits,
+    as runs are removed on it without comparing their text.
     """
     hashes = SubstringHashes(data)
     marks = sliding_minimum(hashes.all_of_length(gram), length - gram + 1)
     starts = np.concatenate([[0], np.flatnonzero(marks[1:] != marks[:-1]) + 1])
     ends = np.append(starts[1:], len(marks))
-    contents = (hashes(starts, ends + length - 1) >> np.uint64(32)).astype(np.int64)
-    return marks[starts].view(np.int64), starts << 32 | contents, ends - starts
+    contents = hashes(starts, ends + length - 1)
+    return marks[starts].view(np.int64), contents.view(np.int64), starts << 32 | ends - starts
 
 
 def _documents(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -101,7 +102,7 @@ def _arrow_rows(names: list[str], parts: list[list[np.ndarray]]) -> pa.RecordBat
 
 
 def find_runs(docs: DataFrame, length: int, gram: int) -> DataFrame:
-    names = ["id", "body", "mark", "place", "strings"]
+    names = ["id", "body", "mark", "content", "place"]
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,9 +111,9 @@ def find_runs(docs: DataFrame, length: int, gram: int) -> DataFrame:
                 data = utf8(text.as_py())
                 if len(data) < length:
                     continue
-                marks, places, strings = string_runs(data, length, gram)
-                for part, column in zip(parts, (np.full(len(marks), id_), np.full(len(marks), body), marks, places,
-                                                strings)):
+                marks, contents, places = string_runs(data, length, gram)
+                for part, column in zip(parts, (np.full(len(marks), id_), np.full(len(marks), body), marks, contents,
+                                                places)):
                     part.append(column)
             yield _arrow_rows(names, parts)
 
@@ -148,8 +149,8 @@ def mark_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     texts = _documents(docs, id_col, text_col)
     # The runs are shuffled once, by mark; sorted by text within a mark, they serve both windows.
     runs = find_runs(texts, length, gram).repartition("mark").select(
-        "id", "body", "mark", "strings", F.shiftright("place", 32).alias("start"),
-        F.col("place").bitwiseAND(F.lit(0xFFFFFFFF)).alias("content"))
+        "id", "body", "mark", "content", F.shiftright("place", 32).alias("start"),
+        F.col("place").bitwiseAND(F.lit(0xFFFFFFFF)).alias("strings"))
     same_mark, same_text = Window.partitionBy("mark"), Window.partitionBy("mark", "content")
     judged = (runs.withColumn("whole", F.col("id") > F.min("id").over(same_text))
               .withColumns({"shared": F.min("id").over(same_mark) < F.max("id").over(same_mark),

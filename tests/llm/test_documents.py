@@ -95,6 +95,12 @@ def test_repeated_spans_match_brute_force(spark):
     assert mark_repeated_spans(table(spark, "x").limit(0)).count() == 0
 
 
+def test_texts_whose_hashes_half_agree_are_told_apart(spark):
+    # Texts made up so that the upper halves of their hashes are equal; they share no 50 bytes.
+    texts = [f"{n} the same passage stands in many documents {n}" for n in ("045064", "074452")]
+    assert by_id(mark_repeated_spans(table(spark, *texts)), "repeated") == {0: [], 1: []}
+
+
 def test_rules_count_lines_symbols_and_repeats(spark):
     text = "a b c\na b c\n\n é# <x>\na b c"
     docs = table(spark, text, None, "", " ".join(f"w{i}" for i in range(60)))
