@@ -95,14 +95,15 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets of every document: counts by fixed pattern, and all spans as kind:start:end."""
+    """Secrets of every document: counts by fixed pattern, and all and the live spans as kind:start:end."""
     found = find_secrets(corpus_table(spark, data_dir, "documents"))
     of_kinds = lambda *kinds: F.filter("secrets", lambda s: s["kind"].isin(*kinds))
     joined = lambda spans: F.array_join(F.transform(
         spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     counts = [F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS]
     return found.select("doc_id", *counts, F.sha2(joined(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
-                        joined(F.col("secrets")).alias("spans"))
+                        joined(F.col("secrets")).alias("spans"),
+                        joined(F.filter("secrets", lambda s: s["live"])).alias("live_spans"))
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Secret scan: fixed patterns, and tokens that only one owner uses.
 
-Fixed patterns (assignments to a password-like name, access key ids, long hexadecimal strings)
-always count as secrets. Other long tokens of mixed characters are judged by ownership over the
-whole corpus: one that several owners have in their documents is a widely copied example, one
-that a single owner has looks like a live credential.
+Every candidate is judged by ownership over the whole corpus: one that several owners or many
+repositories have in their documents is a widely copied example, one that a single owner has in a
+few looks like a live credential. Copies of a document count once, for the first of them.
+
+Fixed patterns (assignments to a password-like name, access key ids, long hexadecimal strings) are
+always listed, with that verdict. Other long tokens of mixed characters are listed if live.
 
 Everything is a DataFrame expression. Texts are searched once; only the tokens' hashes and
 positions are shuffled, combined before they move.
@@ -28,11 +30,12 @@ OWNED = "owned"
 MIXED_TOKEN = (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,200}[0-9])(?=[a-z0-9+/_=-]{0,200}[A-Z])"
                r"(?=[A-Z0-9+/_=-]{0,200}[a-z])[A-Za-z0-9+/_=-]{24,}")
 MAX_OWNERS = 1
+MAX_REPOSITORIES = 10
 SPAN = "struct<start:int,rank:int,end:int,kind:string,value:bigint>"
 
 
 def pattern_spans(text: Column, kind: str, rank: int, pattern: str, group: int, least: int) -> Column:
-    """Where ``pattern`` matches, in characters: an array of SPAN with a hash of each match."""
+    """Where ``pattern`` matches, in characters: an array of SPAN with a hash of what ``group`` holds."""
     expression = F.lit(pattern)
     matches = F.arrays_zip(F.split(text, pattern, -1).alias("before"),
                            F.regexp_extract_all(text, expression, F.lit(0)).alias("match"),
@@ -47,7 +50,7 @@ def pattern_spans(text: Column, kind: str, rank: int, pattern: str, group: int,
             F.when(F.length(m["counted"]) < least, done["spans"]).otherwise(F.concat(done["spans"], F.array(F.struct(
                 (done["at"] + F.length(m["before"])).alias("start"), F.lit(rank).alias("rank"),
                 (done["at"] + F.length(m["before"]) + F.length(m["match"])).alias("end"), F.lit(kind).alias("kind"),
-                F.xxhash64(m["match"]).alias("value"))))).alias("spans")),
+                F.xxhash64(m["counted"]).alias("value"))))).alias("spans")),
         lambda done: done["spans"])
     return F.when(text.rlike(pattern), placed).otherwise(none)
 
@@ -58,13 +61,27 @@ def fixed_spans(text: Column) -> Column:
                                    for rank, (kind, how) in enumerate(PATTERNS.items())]))
 
 
-def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repository_col: str = "doc_id",
-                 owner_col: str = "source", max_owners: int = MAX_OWNERS) -> DataFrame:
-    """``docs`` with ``secrets``: an array of start, end (characters, end exclusive) and kind, by start.
+def live_values(candidates: DataFrame, max_owners: int, max_repositories: int) -> DataFrame:
+    """The values that few enough owners and repositories have."""
+    first_copy = F.min(F.struct("repository", "owner")).alias("first")
+    return (candidates.groupBy("span.value", "_key.text").agg(first_copy).groupBy("value")
+            .agg(F.count_distinct("first.owner").alias("owners"),
+                 F.count_distinct(F.coalesce(F.col("first.repository").cast("string"), F.col("text").cast("string")))
+                 .alias("repositories"))
+            .where((F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories))
+            .select("value", F.lit(True).alias("live")))
 
-    A token outside the fixed patterns is a secret of kind ``owned`` if at most ``max_owners``
-    owners have it; a NULL owner counts as one owner. NULL and empty texts have no secrets.
-    Repeated rows are judged alike. A column of ``docs`` named ``secrets`` is replaced.
+
+def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repository_col: str = "doc_id",
+                 owner_col: str = "source", max_owners: int = MAX_OWNERS,
+                 max_repositories: int = MAX_REPOSITORIES) -> DataFrame:
+    """``docs`` with ``secrets``: an array of start, end (characters, end exclusive), kind and live, by start.
+
+    A candidate is live if at most ``max_owners`` owners and ``max_repositories`` repositories have
+    it. Matches of the fixed patterns are all listed; other tokens, of kind ``owned``, only if live.
+    A NULL owner counts as one owner, every text without a repository as one of its own. NULL and
+    empty texts have no secrets. Repeated rows are judged alike. A column of ``docs`` named
+    ``secrets`` is replaced.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     found = (docs.select(row_key(id_col, text_col).alias("_key"), F.col(repository_col).alias("repository"),
@@ -76,15 +93,15 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     apart = F.filter("tokens", lambda t: ~F.exists(
         "fixed", lambda f: (f["start"] < t["end"]) & (t["start"] < f["end"])))
-    tokens = found.select("_key", "repository", "owner", F.explode(apart).alias("token"))
-    widespread = (tokens.groupBy(F.col("token.value").alias("value"))
-                  .agg(F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories")))
-    owned = (tokens.join(widespread.where(F.col("owners") <= max_owners), F.col("token.value") == F.col("value"))
-             .groupBy("_key").agg(F.collect_set("token").alias("owned")))
-    spans = F.array_sort(F.concat("fixed", F.coalesce("owned", F.array().cast(f"array<{SPAN}>"))))
-    secrets = (found.dropDuplicates(["_key"]).join(owned, "_key", "left")
-               .select("_key", F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])).alias("secrets")))
-    empty = F.array().cast("array<struct<start:int,end:int,kind:string>>")
+    candidates = found.select("_key", "repository", "owner", F.explode(F.concat("fixed", apart)).alias("span"))
+    judged = (candidates.withColumn("value", F.col("span.value"))
+              .join(live_values(candidates, max_owners, max_repositories), "value", "left")
+              .withColumn("live", F.coalesce("live", F.lit(False)))
+              .where(F.col("live") | (F.col("span.kind") != OWNED)))
+    spans = F.array_sort(F.collect_set(F.struct("span.start", "span.rank", "span.end", "span.kind", "live")))
+    secrets = judged.groupBy("_key").agg(spans.alias("spans")).select("_key", F.transform(
+        "spans", lambda s: F.struct(s["start"], s["end"], s["kind"], s["live"])).alias("secrets"))
+    empty = F.array().cast("array<struct<start:int,end:int,kind:string,live:boolean>>")
     return (docs.drop("secrets").withColumn("_key", row_key(id_col, text_col)).join(secrets, "_key", "left")
             .withColumn("secrets", F.coalesce("secrets", empty)).drop("_key"))
 

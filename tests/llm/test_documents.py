@@ -78,6 +78,16 @@ def test_secrets_by_pattern_and_by_ownership(spark):
     assert masked[0] == "é [secret]' [secret]" and masked[1] == f"see {copied}" and masked[3] is None
 
 
+def test_ownership_judges_every_candidate_and_counts_copies_once(spark):
+    live, example = "Zq8Lm2Xc7Vb1Nh4Kj9Pd6Rt3", "Aa1Bb2Cc3Dd4Ee5Ff6Gg7Hh8"  # invented tokens
+    texts = [f"copied {live}", f"copied {live}", "password=sample99", "my password: sample99", "password=only1here",
+             *[f"page {i} shows {example}" for i in range(11)]]
+    docs = table(spark, *texts, sources=["a", "b", "a", "b", "a", *["hot"] * 11])
+    found = {i: [(s.kind, s.live) for s in v] for i, v in by_id(find_secrets(docs), "secrets").items()}
+    assert found == {0: [("owned", True)], 1: [("owned", True)], 2: [("assign", False)], 3: [("assign", False)],
+                     4: [("assign", True)], **{i: [] for i in range(5, 16)}}
+
+
 def test_repeated_spans_match_brute_force(spark):
     shared = "".join(chr(97 + i * i * 7 % 26) for i in range(90)) + "ü"
     texts = [f"one {shared} ends", f"{shared[:60]} two", f"three {shared}{shared}", None, "", "a" * 120, "b" + "a" * 99,
