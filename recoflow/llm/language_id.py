@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, functions as F
 
 UNDETERMINED = "und"
 LEARNED_CHARACTERS = 160_000   # labelled text over all languages together
-LONGEST_EXAMPLE = 8_000        # longer labelled documents would crowd out the variety of the rest
+LONGEST_EXAMPLE = 8_000        # more of one labelled document would crowd out the variety of the rest
 ALPHABET = 96
 SEGMENT = 512
 PHRASE_END = np.int32(-2 ** 31)
@@ -38,22 +38,33 @@ def letters_only(text: str | None) -> str:
 
 def labelled_examples(labelled: DataFrame, lang_col: str, text_col: str, id_col: str,
                       characters: int = LEARNED_CHARACTERS, longest: int = LONGEST_EXAMPLE) -> dict[str, str]:
-    """A bounded sample of labelled text per language.
+    """A bounded sample of labelled text for every language that has any.
 
     Whole documents of up to ``longest`` characters are taken in the order of a hash of their id
-    until a language has its share of ``characters``; only those reach the driver.
+    until a language has its share of ``characters``. If they do not fill it, longer documents
+    follow in pieces of that length, the first piece of each before any second one. Only what is
+    taken reaches the driver.
     """
-    rows = (labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()
-                           & F.length(text_col).between(1, longest))
+    rows = (labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull() & (F.length(text_col) > 0))
             .select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("h")))
     languages = [r[0] for r in rows.select("lang").distinct().collect()]
+    share = characters // max(1, len(languages))
+    most = max(1, share // 250)
+    short = rows.where(F.length("text") <= longest).withColumn("piece", F.lit(0))
+    last_piece = F.least(F.floor((F.length("text") - 1) / longest), F.lit(most - 1)).cast("int")
+    pieces = (rows.where(F.length("text") > longest)
+              .withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece)))
+              .withColumn("text", F.substring("text", F.col("piece") * longest + 1, F.lit(longest))))
     examples = {}
     for lang in sorted(languages):
-        share, text = characters // len(languages), ""
-        for row in rows.where(F.col("lang") == lang).orderBy("h", "text").limit(max(1, share // 250)).toLocalIterator():
-            text += letters_only(row.text) + " "
+        text = ""
+        for source in (short, pieces):
             if len(text) >= share:
                 break
+            for row in source.where(F.col("lang") == lang).orderBy("piece", "h", "text").limit(most).toLocalIterator():
+                text += letters_only(row.text) + " "
+                if len(text) >= share:
+                    break
         examples[lang] = text
     return examples
 

@@ -138,6 +138,14 @@ def test_languages_are_told_apart(spark):
     assert found == {0: "en", 1: "de", 2: "und", 3: "und"}
 
 
+def test_languages_with_only_long_texts_are_learned(spark):
+    rows = [(1, "the cat and the dog were in the house " * 3, "en"), (2, "der Hund und die Katze im Haus " * 400, "de")]
+    learned = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    examples = labelled_examples(learned, "lang", "text", "doc_id", characters=20_000)
+    assert sorted(examples) == ["de", "en"] and len(examples["de"]) >= 10_000
+    assert by_id(identify_languages(table(spark, "die Katze und der Hund"), examples), "lang_pred") == {0: "de"}
+
+
 def test_packing_places_every_token_once(spark):
     texts = ["word " * 9000, None, "", *[f"text number {i} " * (i % 70) for i in range(300)]]
     pieces = pack_documents(table(spark, *texts)).toPandas()
