@@ -5,8 +5,10 @@ text. A document is cut greedily into the longest phrases an automaton knows. Te
 language falls into few long phrases, other text into many short ones; phrase counts are
 normalised by text length and the size of the labelled text, and the smallest wins.
 
-The automata are dense transition tables. All segments of a batch advance through them one
-character at a time side by side, so the work is done by numpy and whole texts are read.
+The automata are dense transition tables for the most frequent characters and a sorted list of
+transitions for all others, of which some scripts have thousands. All segments of a batch advance
+through them one character at a time side by side, so the work is done by numpy and whole texts
+are read.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import DataFrame, functions as F
 UNDETERMINED = "und"
 LEARNED_CHARACTERS = 160_000   # labelled text over all languages together
 LONGEST_EXAMPLE = 8_000        # more of one labelled document would crowd out the variety of the rest
-ALPHABET = 96
+ALPHABET = 96                  # codes with a column in the dense tables
 SEGMENT = 512
 PHRASE_END = np.int32(-2 ** 31)
 STATE = np.int32(2 ** 31 - 1)
@@ -69,11 +71,12 @@ def labelled_examples(labelled: DataFrame, lang_col: str, text_col: str, id_col:
     return examples
 
 
-def suffix_automaton(codes: list[int], alphabet: int) -> np.ndarray:
-    """Transitions (state, character) of the automaton of all substrings of ``codes``.
+def suffix_automaton(codes: list[int], alphabet: int) -> tuple[np.ndarray, np.ndarray]:
+    """Transitions of the automaton of all substrings of ``codes``.
 
-    A missing transition restarts from the root and carries the PHRASE_END mark. Code 0 stands
-    for padding, which changes nothing.
+    Codes below ``alphabet`` have a dense table (state, code), in which a missing transition restarts
+    from the root and carries the PHRASE_END mark. The transitions of the others are rows of state,
+    code and target, by state and code. Code 0 stands for padding, which changes nothing.
     """
     edges: list[dict[int, int]] = [{}]
     link, length, last = [-1], [0], 0
@@ -102,12 +105,15 @@ def suffix_automaton(codes: list[int], alphabet: int) -> np.ndarray:
         last = state
     root = np.zeros(alphabet, dtype=np.int32)
     for code, state in edges[0].items():
-        root[code] = state
+        if code < alphabet:
+            root[code] = state
     table = np.tile(root | PHRASE_END, (len(edges), 1))
+    others = []
     for state, out in enumerate(edges):
+        others += [(state, code, out.pop(code)) for code in sorted(out) if code >= alphabet]
         table[state, list(out)] = list(out.values())
         table[state, 0] = state
-    return table
+    return table, np.array(others, dtype=np.int64).reshape(-1, 3)
 
 
 class CrossParser:
@@ -115,40 +121,59 @@ class CrossParser:
 
     def __init__(self, examples: dict[str, str]):
         self.languages = sorted(examples)
-        common = Counter("".join(examples.values())).most_common(ALPHABET - 2)
+        characters = Counter("".join(examples.values())).most_common()
         # Code 0 is padding, 1 a character never seen in labelled text.
-        self.codes = np.ones(0x110000, dtype=np.uint8)
-        for number, (character, _) in enumerate(common, start=2):
+        self.codes = np.ones(0x110000, dtype=np.min_scalar_type(max(ALPHABET, len(characters) + 2)))
+        for number, (character, _) in enumerate(characters, start=2):
             self.codes[ord(character)] = number
-        tables, self.roots = [], []
+        tables, others, self.roots = [], [], []
         for lang in self.languages:
-            table = suffix_automaton(self.encode(examples[lang]).tolist(), ALPHABET)
+            table, other = suffix_automaton(self.encode(examples[lang]).tolist(), ALPHABET)
             table[:, 1] = PHRASE_END
             start = sum(map(len, tables))
             self.roots.append(start)
             tables.append(np.where(table < 0, ((table & STATE) + start) | PHRASE_END, table + start))
+            others.append(other + [start, 0, start])
         self.table = np.concatenate(tables).astype(np.int32).ravel()
+        state, code, target = np.concatenate(others).T
+        # The last key is larger than any that is looked up.
+        self.other_keys = np.append(state << 32 | code, np.iinfo(np.int64).max)
+        self.other_targets = np.append(target, 0).astype(np.int32)
         self.weights = np.log2([max(2, len(examples[lang])) for lang in self.languages])
 
     def encode(self, text: str) -> np.ndarray:
         return self.codes[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4")]
 
+    def other_transitions(self, state: np.ndarray | int, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether there is a transition for each code without a dense column, and its target."""
+        keys = np.asarray(state, dtype=np.int64) << 32 | code.astype(np.int64)
+        places = np.searchsorted(self.other_keys, keys)
+        return self.other_keys[places] == keys, self.other_targets[places]
+
     def phrases(self, texts: list[str]) -> np.ndarray:
         """Normalised phrase count of every text (rows) for every language (columns)."""
         coded = [self.encode(text) for text in texts]
         segments = np.array([-(-max(1, len(c)) // SEGMENT) for c in coded])
-        grid = np.zeros((segments.sum(), SEGMENT), dtype=np.uint8)
+        grid = np.zeros((segments.sum(), SEGMENT), dtype=self.codes.dtype)
         starts = np.concatenate([[0], np.cumsum(segments)[:-1]])
         flat = grid.ravel()
         for start, c in zip(starts, coded):
             flat[start * SEGMENT:start * SEGMENT + len(c)] = c
         columns = np.ascontiguousarray(grid.T)
+        others = [np.flatnonzero(column >= ALPHABET) for column in columns]
+        other_codes = [column[rows] for column, rows in zip(columns, others)]
+        columns[columns >= ALPHABET] = 1
         counts = np.empty((len(texts), len(self.languages)))
         for k, root in enumerate(self.roots):
             state = np.full(len(grid), root, dtype=np.int32)
             phrases = np.ones(len(grid), dtype=np.int32)
-            for column in columns:
+            for column, rows, codes in zip(columns, others, other_codes):
+                before = state
                 state = self.table[state.astype(np.int64) * ALPHABET + column]
+                if len(rows):
+                    known, target = self.other_transitions(before[rows], codes)
+                    begins, first = self.other_transitions(root, codes)
+                    state[rows] = np.where(known, target, np.where(begins, first, root) | PHRASE_END)
                 phrases += state < 0
                 state &= STATE
             counts[:, k] = np.add.reduceat(phrases, starts)

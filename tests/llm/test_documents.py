@@ -5,8 +5,9 @@ import random
 
 import pytest
 
+from recoflow.llm import language_id
 from recoflow.llm.decontamination import mark_contaminated
-from recoflow.llm.language_id import identify_languages, labelled_examples
+from recoflow.llm.language_id import CrossParser, identify_languages, labelled_examples
 from recoflow.llm.packing import END_OF_DOCUMENT, WordTokens, pack_documents
 from recoflow.llm.quality_classifier import document_statistics, fit_quality_model, isotonic
 from recoflow.llm.quality_rules import apply_quality_rules, fit_classifier
@@ -146,6 +147,18 @@ def test_languages_with_only_long_texts_are_learned(spark):
     assert by_id(identify_languages(table(spark, "die Katze und der Hund"), examples), "lang_pred") == {0: "de"}
 
 
+def test_every_learned_character_counts(monkeypatch):
+    # Two made-up languages of 300 characters each.
+    one, two = ("".join(chr(first + i * 7 % 300) for i in range(900)) for first in (0x4E00, 0x6E00))
+    counts = CrossParser({"one": one, "two": two}).phrases([one[200:210], two[200:210], "x"])
+    assert counts.argmin(axis=1)[:2].tolist() == [0, 1] and counts[2, 0] == counts[2, 1]
+    examples = {"en": "the cat and the dog were in the house ", "de": "der hund und die katze waren im haus "}
+    texts = ["the dog and the cat", "die katze und xyz der hund " * 50, "q", one]
+    dense = CrossParser(examples).phrases(texts)
+    monkeypatch.setattr(language_id, "ALPHABET", 5)
+    assert (CrossParser(examples).phrases(texts) == dense).all()
+
+
 def test_packing_places_every_token_once(spark):
     texts = ["word " * 9000, None, "", *[f"text number {i} " * (i % 70) for i in range(300)]]
     pieces = pack_documents(table(spark, *texts)).toPandas()
