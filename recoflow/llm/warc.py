@@ -6,7 +6,8 @@ is a gzip member of its own.
 
 The reader salvages damaged archives. A record whose checksum, length or payload digest fails is
 not the end of the file: the reader searches on for the next gzip member or plain version line
-that holds a valid record, and reports the bytes in between as a gap.
+that holds a valid record, and reports the bytes in between as a gap. A gzip member may hold many
+records; within its contents the reader goes on in the same way.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain, islice
 from typing import NamedTuple
 
 import pandas as pd
@@ -99,7 +101,10 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
 
 
 class Record(NamedTuple):
-    """A record, or a gap if ``problem`` says why the bytes could not be read."""
+    """A record, or a gap if ``problem`` says why the bytes could not be read.
+
+    All records and gaps within one gzip member have the offset and length of that member.
+    """
     offset: int
     length: int
     problem: str | None
@@ -111,16 +116,16 @@ class DamagedRecord(ValueError):
     pass
 
 
-def parse_record(data: bytes) -> tuple[dict[str, str], bytes, int]:
-    """Fields (names in lower case), payload and total length of the record at the start of ``data``."""
-    head, blank, _ = data.partition(b"\r\n\r\n")
-    if not blank or not head.startswith(PLAIN_START):
+def parse_record(data: bytes, at: int = 0) -> tuple[dict[str, str], bytes, int]:
+    """Fields (names in lower case), payload and total length of the record that starts at ``at``."""
+    blank = data.find(b"\r\n\r\n", at) if data.startswith(PLAIN_START, at) else -1
+    if blank < 0:
         raise DamagedRecord("no record header")
-    lines = head.decode("utf-8", "surrogatepass").split("\r\n")[1:]
+    lines = data[at:blank].decode("utf-8", "surrogatepass").split("\r\n")[1:]
     fields = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
     if not fields.get("content-length", "").isdecimal():
         raise DamagedRecord("no content length")
-    start = len(head) + 4
+    start = blank + 4
     end = start + int(fields["content-length"])
     if data[end:end + 4] != b"\r\n\r\n":
         raise DamagedRecord("wrong content length")
@@ -128,7 +133,27 @@ def parse_record(data: bytes) -> tuple[dict[str, str], bytes, int]:
     digest = fields.get("warc-payload-digest", "")
     if fields.get("warc-type") == "response" and digest.startswith("sha1:") and digest[5:] != base32_sha1(payload):
         raise DamagedRecord("wrong payload digest")
-    return fields, payload, end + 4
+    return fields, payload, end + 4 - at
+
+
+def member_records(data: bytes) -> Iterator[tuple[str | None, dict[str, str], bytes]]:
+    """Problem, fields and payload of every record and gap in the contents of a gzip member."""
+    at, problem = 0, None
+    while at < len(data):
+        try:
+            fields, payload, length = parse_record(data, at)
+        except (DamagedRecord, UnicodeDecodeError) as error:
+            problem = problem or str(error)
+            following = data.find(PLAIN_START, at + 1)
+            at = len(data) if following < 0 else following
+            continue
+        if problem:
+            yield problem, {}, b""
+            problem = None
+        yield None, fields, payload
+        at += length
+    if problem:
+        yield problem, {}, b""
 
 
 def read_member(source: io.BufferedReader, offset: int) -> tuple[bytes, int]:
@@ -177,9 +202,13 @@ def salvage(source: io.BufferedReader, size: int) -> Iterator[Record]:
         try:
             if first.startswith(GZIP_START):
                 data, length = read_member(source, offset)
-                fields, payload, _ = parse_record(data)
+                records = member_records(data)
+                opening = list(islice(records, 2))
+                if all(found[0] for found in opening):  # nothing but a gap
+                    raise DamagedRecord(opening[0][0] if opening else "empty member")
             elif first == PLAIN_START:
                 fields, payload, length = parse_record(read_plain(source, offset))
+                opening, records = [(None, fields, payload)], iter(())
             else:
                 raise DamagedRecord("no record start")
         except (DamagedRecord, UnicodeDecodeError) as error:
@@ -191,7 +220,8 @@ def salvage(source: io.BufferedReader, size: int) -> Iterator[Record]:
         if gap is not None:
             yield Record(gap, offset - gap, problem, {}, b"")
             gap = None
-        yield Record(offset, length, None, fields, payload)
+        for found in chain(opening, records):
+            yield Record(offset, length, *found)
         offset += length
     if gap is not None:
         yield Record(gap, size - gap, problem, {}, b"")

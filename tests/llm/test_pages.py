@@ -34,6 +34,17 @@ def test_later_records_survive_damage():
     assert read(b"") == [] and read(b"no archive")[0].length == 10
 
 
+def test_a_member_may_hold_many_records():
+    records = [record_bytes(str(i), None, f"payload {i}".encode(), None, DATE) for i in range(4)]
+    records[2] = records[2].replace(b"payload 2", b"payload X")  # deliberately corrupted
+    pack = zlib.compressobj(6, zlib.DEFLATED, 31)
+    whole = pack.compress(b"".join(records) + b"rest") + pack.flush()
+    found = read(whole + member(9, b"next"))
+    assert [r.problem or r.payload for r in found] == [
+        b"payload 0", b"payload 1", "wrong payload digest", b"payload 3", "no record header", b"next"]
+    assert {(r.offset, r.length) for r in found[:5]} == {(0, len(whole))} and found[5].offset == len(whole)
+
+
 def test_archives_round_trip(spark):
     rows = [(3, "http://a/3", "same"), (1, None, "same"), (2, "http://a/2\r\nX: y", None), (None, "http://a/n", "same"),
             (2 ** 60 + 1, "http://a/big", "ünique\r\n\r\nWARC/1.1\r\n"), (5, "http://a/5", "")]
