@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-# A delivery may be dated long before the newest file (backfills, copies that keep their time).
-# Spark skips files older than this and remembers the names of all younger ones.
-MAX_FILE_AGE = "3650d"
+# A delivery may be dated long before the newest file (backfills, copies that keep their time or
+# have none and count as 1970). Spark skips files older than this and remembers the names of all
+# younger ones, so it lies beyond any file date.
+MAX_FILE_AGE = "36500d"
 
 
 def file_stream(spark: SparkSession, folder: str, pattern: str | None = None, schema: StructType | None = None,

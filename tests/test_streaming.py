@@ -151,3 +151,7 @@ def test_old_files_are_loaded_and_a_folder_table_streams(spark, workdir):
     os.utime(os.path.join(folder, "part-1.parquet"), (month_ago, month_ago))
     loaded = jobs.recommendations_incremental_load(spark, workdir, os.path.join(workdir, "work"))
     assert loaded.count() == sum(map(len, DELIVERIES))
+    write_file(folder, "late.parquet", DELIVERIES[0], RECOMMENDATION_ARROW)
+    os.utime(os.path.join(folder, "late.parquet"), (0, 0))
+    loaded = jobs.recommendations_incremental_load(spark, workdir, os.path.join(workdir, "work"))
+    assert loaded.count() == sum(map(len, DELIVERIES)) + len(DELIVERIES[0])
