@@ -7,9 +7,10 @@ a string for reason and campaign, an integral number for rank.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 INTEGRAL_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
 def _json_type(variant: Column, path: str) -> Column:
@@ -43,3 +44,21 @@ def parse_supplemental(column: str | Column = "supplemental") -> dict[str, Colum
         "campaign": string_field("campaign"),
         "rec_rank": rec_rank,
     }
+
+
+def with_supplemental(df: DataFrame, column: str = "supplemental") -> DataFrame:
+    """``df`` with the fields of :func:`parse_supplemental`.
+
+    An object that repeats a key is complete all the same, and the last value counts. Spark reads
+    the setting for that while it analyses the plan, so the session keeps its own.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(REPEATED_KEYS, None)
+    conf.set(REPEATED_KEYS, "true")
+    try:
+        return df.withColumns(parse_supplemental(column))
+    finally:
+        if before is None:
+            conf.unset(REPEATED_KEYS)
+        else:
+            conf.set(REPEATED_KEYS, before)

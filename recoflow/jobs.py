@@ -23,7 +23,7 @@ from recoflow.sources.incremental import load_new_recommendation_files, read_cur
 from recoflow.sources.keyed import is_folder, read_keyed_table, upsert_keyed_table
 from recoflow.sources.scratch import ScratchTable
 from recoflow.sources.sinks import export_violations, overwrite_partitions, read_partitioned
-from recoflow.sources.tables import Tables, table_path, typed_read_recommendations
+from recoflow.sources.tables import PRODUCT_SLIM_COLUMNS, Tables, table_path, typed_read_recommendations
 from recoflow.streaming import jobs as streams
 
 
@@ -36,7 +36,8 @@ def today(spark: SparkSession) -> dt.date:
     return spark.range(1).select(F.current_date()).first()[0]
 
 
-def _run_day(tables: Tables, as_of) -> dt.date:
+def run_day(tables: Tables, as_of) -> dt.date:
+    """``as_of``, else the latest update day present, else today."""
     return as_of or latest_update(tables.recommendations) or today(tables.spark)
 
 
@@ -59,14 +60,14 @@ def recent_recommendations(spark: SparkSession, data_dir: str, as_of=None, days:
                            output_path: str | None = None) -> DataFrame:
     """Recently created recommendations with their business; stored by CREATED_DATE, business."""
     t = Tables(spark, data_dir)
-    result = core.recent_recommendations(t.recommendations, t.hpid_info, _run_day(t, as_of), days)
+    result = core.recent_recommendations(t.recommendations, t.hpid_info, run_day(t, as_of), days)
     return _publish(result, output_path, ["CREATED_DATE", "business"])
 
 
 def recommendation_freshness(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Rows and outlets updated on the run day, and whether the day is stale."""
     t = Tables(spark, data_dir)
-    return core.recommendation_freshness(t.recommendations, _run_day(t, as_of))
+    return core.recommendation_freshness(t.recommendations, run_day(t, as_of))
 
 
 def duplicate_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +83,7 @@ def brand_pack_conflicts(spark: SparkSession, data_dir: str, business: str = cor
 def data_quality_alerts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Alert rows of the failing daily checks (freshness, duplicate ids, brand-packs)."""
     t = Tables(spark, data_dir)
-    return core.data_quality_alerts(t.recommendations, t.product_slim, t.products, _run_day(t, as_of))
+    return core.data_quality_alerts(t.recommendations, t.product_slim, t.products, run_day(t, as_of))
 
 
 ALERT_TABLE_SCHEMA = T.StructType([ALERT_SCHEMA["observed"], ALERT_SCHEMA["message"],
@@ -152,7 +153,7 @@ def top_groups_per_business(spark: SparkSession, data_dir: str, as_of=None, days
                             n: int = 5) -> DataFrame:
     """The product groups reaching most outlets per business over the recent window."""
     t = Tables(spark, data_dir)
-    return business.top_groups_per_business(t.recommendations, t.hpid_info, _run_day(t, as_of), days, n)
+    return business.top_groups_per_business(t.recommendations, t.hpid_info, run_day(t, as_of), days, n)
 
 
 def poc_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,13 +228,13 @@ def group_description_conflicts(spark: SparkSession, data_dir: str) -> DataFrame
 def product_slim_freshness(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Slim product rows loaded on the run day, and whether the list is stale."""
     t = Tables(spark, data_dir)
-    return quality.product_slim_freshness(t.product_slim, _run_day(t, as_of))
+    return quality.product_slim_freshness(t.product_slim, run_day(t, as_of))
 
 
 def pocs_freshness(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Outlet versions recorded on the run day, and whether the master is stale."""
     t = Tables(spark, data_dir)
-    return outlets.pocs_freshness(t.pocs, _run_day(t, as_of))
+    return outlets.pocs_freshness(t.pocs, run_day(t, as_of))
 
 
 def recommendation_freshness_series(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
@@ -281,7 +282,7 @@ def recommendation_quarantine(spark: SparkSession, data_dir: str, usable_path: s
 def business_daily_summary(spark: SparkSession, data_dir: str, as_of=None, days: int = core.DEFAULT_DAYS) -> DataFrame:
     """Per creation day and business over the recent window: rows, outlets, groups, rating."""
     t = Tables(spark, data_dir)
-    return business.business_daily_summary(t.recommendations, t.hpid_info, _run_day(t, as_of), days)
+    return business.business_daily_summary(t.recommendations, t.hpid_info, run_day(t, as_of), days)
 
 
 def update_lag_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,14 +303,14 @@ def rating_range_per_poc_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def active_pocs_without_recommendations(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Active outlets with no recommendation on the run day."""
     t = Tables(spark, data_dir)
-    return outlets.active_pocs_without_recommendations(t.pocs, t.recommendations, _run_day(t, as_of))
+    return outlets.active_pocs_without_recommendations(t.pocs, t.recommendations, run_day(t, as_of))
 
 
 def all_checks_daily(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Alert rows of every failing check of the tables for the run day."""
     t = Tables(spark, data_dir)
     return quality.all_checks_alerts(t.recommendations, t.product_slim, t.products, t.pocs, t.hpid_info,
-                                     _run_day(t, as_of))
+                                     run_day(t, as_of))
 
 
 def run_all_checks(spark: SparkSession, data_dir: str, alerts_path: str, exports_path: str,
@@ -360,13 +361,14 @@ def sku_group_dependency_violations(spark: SparkSession, data_dir: str) -> DataF
 
 def product_slim_current(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Latest load of each product id; upserted into a table keyed by pid when given a path
-    (rows with a NULL pid are kept aside in ``<output_path>_null_pid``)."""
+    (each distinct row with a NULL pid is kept aside in ``<output_path>_null_pid``)."""
     t = Tables(spark, data_dir)
     result = business.product_slim_current(t.product_slim)
     if output_path is None:
         return result
     upsert_keyed_table(spark, result, output_path, ["pid"], business.latest_load_order())
-    t.product_slim.where(F.col("pid").isNull()).write.mode("overwrite").parquet(output_path + "_null_pid")
+    upsert_keyed_table(spark, t.product_slim.where(F.col("pid").isNull()), output_path + "_null_pid",
+                       [c for c in PRODUCT_SLIM_COLUMNS if c != "pid"], ["pid"])
     return read_keyed_table(spark, output_path)
 
 
@@ -429,7 +431,7 @@ def products_business_disagreement(spark: SparkSession, data_dir: str) -> DataFr
 def enrichment_coverage(spark: SparkSession, data_dir: str, as_of=None, days: int = core.DEFAULT_DAYS) -> DataFrame:
     """Rows in, out, unmatched and multiplied by the business enrichment per creation day."""
     t = Tables(spark, data_dir)
-    return quality.enrichment_coverage(t.recommendations, t.hpid_info, _run_day(t, as_of), days)
+    return quality.enrichment_coverage(t.recommendations, t.hpid_info, run_day(t, as_of), days)
 
 
 def min_rating_per_poc_for_business(spark: SparkSession, data_dir: str, business_line: str = core.DEFAULT_BUSINESS,
@@ -536,7 +538,7 @@ def stream_recent_recommendations(spark: SparkSession, data_dir: str, work_dir:
     t = Tables(spark, data_dir)
     work = _work(spark, "stream_recent_recommendations", work_dir)
     folder, pattern = _files(spark, data_dir, "recommendations")
-    return streams.stream_recent_recommendations(spark, folder, work, t.hpid_info, _run_day(t, as_of), days,
+    return streams.stream_recent_recommendations(spark, folder, work, t.hpid_info, run_day(t, as_of), days,
                                                  pattern)
 
 
@@ -588,7 +590,7 @@ def alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def outlet_visit_list(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Products recommended to each active outlet on the run day, with readable names."""
     t = Tables(spark, data_dir)
-    return sales.outlet_visit_list(t.recommendations, t.pocs, t.product_slim, _run_day(t, as_of))
+    return sales.outlet_visit_list(t.recommendations, t.pocs, t.product_slim, run_day(t, as_of))
 
 
 def model_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,14 +13,14 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 OrderKey = str | Column
 
 
-def _order(keys: Sequence[OrderKey]) -> list[Column]:
+def order_columns(keys: Sequence[OrderKey]) -> list[Column]:
     return [F.col(k).asc_nulls_first() if isinstance(k, str) else k for k in keys]
 
 
 def row_number_in_group(df: DataFrame, keys: Sequence[str], order_by: Sequence[OrderKey],
                         name: str = "pos") -> DataFrame:
     """Number rows from 1 inside each group, ascending with NULLs first unless given."""
-    window = Window.partitionBy(*keys).orderBy(*_order(order_by))
+    window = Window.partitionBy(*keys).orderBy(*order_columns(order_by))
     return df.withColumn(name, F.row_number().over(window))
 
 
@@ -47,7 +47,7 @@ def top_n(df: DataFrame, order_by: Sequence[OrderKey], n: int, rank_name: str =
     ``orderBy().limit()`` becomes a per-partition top-n followed by a merge of at most
     ``n`` rows per partition, so only ``n`` rows ever reach the final ranking step.
     """
-    order = _order(order_by)
+    order = order_columns(order_by)
     best = df.orderBy(*order).limit(n)
     # The window below sees at most n rows, so the single partition is bounded.
     return best.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)).cast("int"))
@@ -55,4 +55,4 @@ def top_n(df: DataFrame, order_by: Sequence[OrderKey], n: int, rank_name: str =
 
 def sort_report(df: DataFrame, *cols: OrderKey) -> DataFrame:
     """Sort a whole report ascending with NULLs first (range-partitioned, no single task)."""
-    return df.orderBy(*_order(cols))
+    return df.orderBy(*order_columns(cols))

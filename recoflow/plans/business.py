@@ -7,7 +7,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, functions as F
 
-from recoflow.functions.supplemental import parse_supplemental
+from recoflow.functions.supplemental import with_supplemental
 from recoflow.functions.values import number_or_null, row_total
 from recoflow.operators.filters import since as since_filter
 from recoflow.operators.ranking import first_per_group, top_k_per_group
@@ -108,10 +108,7 @@ WHERE pos <= 3
 
 def supplemental_parsed(recs: DataFrame) -> DataFrame:
     """reason, campaign and rank read from each row's JSON text; invalid text gives NULLs."""
-    parsed = parse_supplemental("supplemental")
-    return recs.select("poc_code", "pid", "LAST_UPDATE",
-                       parsed["reason"].alias("reason"), parsed["campaign"].alias("campaign"),
-                       parsed["rec_rank"].alias("rec_rank"), parsed["valid_json"].alias("valid_json"))
+    return with_supplemental(recs).select("poc_code", "pid", "LAST_UPDATE", "reason", "campaign", "rec_rank", "valid_json")
 
 
 _SUPPLEMENTAL_SQL_FIELDS = """
@@ -131,10 +128,7 @@ FROM (SELECT *, {_VALID_OBJECT_SQL} FROM recommendations) r
 
 def campaign_reach(recs: DataFrame) -> DataFrame:
     """Per update day and campaign (NULL for rows without a readable one): rows, outlets, reasons."""
-    parsed = parse_supplemental("supplemental")
-    return (recs.where(F.col("LAST_UPDATE").isNotNull())
-            .select("LAST_UPDATE", "poc_code", parsed["campaign"].alias("campaign"),
-                    parsed["reason"].alias("reason"))
+    return (with_supplemental(recs.where(F.col("LAST_UPDATE").isNotNull()))
             .groupBy("LAST_UPDATE", "campaign")
             .agg(row_total().alias("rows"), F.count_distinct("poc_code").alias("outlets"),
                  F.count_distinct("reason").alias("reasons")))

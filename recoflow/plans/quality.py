@@ -280,31 +280,24 @@ SELECT DISTINCT * FROM recommendations
 def column_null_profile(recs: DataFrame) -> DataFrame:
     """Per column: rows, NULLs, NaNs and distinct non-NULL values (NaN one value).
 
-    The table is unpivoted into (column, value-as-text) and counted per distinct pair,
-    with map-side combining, so each task ships only its distinct values per column; a
-    second, tiny aggregate turns those into the profile. One scan, two shuffles, for all
-    14 columns at once.
+    NULLs and NaNs are plain counts. For the distinct counts the non-NULL values are unpivoted
+    into (column, value-as-text) pairs, deduplicated in each task before they are shuffled.
     """
     types = {f.name: f.dataType.simpleString() for f in recs.schema.fields}
-    floating = {n for n, t in types.items() if t in ("double", "float")}
-    cols = list(recs.columns)
-    entries = []
-    for c in cols:
-        value = F.col(c)
-        if c in floating:
-            value = F.when(value == 0, F.lit(0.0)).otherwise(value)  # -0.0 and 0.0 are one value
-        entries.append(F.struct(F.lit(c).alias("column_name"), value.cast("string").alias("value")))
-    pairs = (recs.select(F.explode(F.array(*entries)).alias("e"))
-             .groupBy(F.col("e.column_name").alias("column_name"), F.col("e.value").alias("value"))
-             .agg(row_total().alias("n")))
-    is_nan = F.col("column_name").isin(*floating) & (F.col("value") == "NaN") if floating else F.lit(False)
-    result = (pairs.groupBy("column_name")
-              .agg(F.sum("n").alias("total_rows"),
-                   F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
-                   F.coalesce(F.sum(F.when(is_nan, F.col("n"))), F.lit(0)).alias("nan_count"),
-                   F.count("value").alias("distinct_count")))
-    return (result.select("column_name", F.col("total_rows").cast("long"), F.col("null_count").cast("long"),
-                    F.col("nan_count").cast("long"), "distinct_count"))
+    floating = [n for n, t in types.items() if t in ("double", "float")]
+    # -0.0 and 0.0 are one value.
+    value = lambda c: F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)) if c in floating else F.col(c)
+    pairs = [F.struct(F.lit(c).alias("column_name"), value(c).cast("string").alias("value")) for c in recs.columns]
+    distinct = (recs.select(F.explode(F.array(*pairs)).alias("pair")).where("pair.value IS NOT NULL")
+                .select("pair.column_name", "pair.value").distinct()
+                .groupBy("column_name").agg(row_total().alias("distinct_count")))
+    nans = lambda c: F.count_if(F.isnan(c)) if c in floating else F.lit(0)
+    counts = recs.agg(row_total().alias("total_rows"), F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.count_if(F.col(c).isNull()).alias("null_count"),
+                 nans(c).cast("long").alias("nan_count")) for c in recs.columns]).alias("counts"))
+    return (counts.select("total_rows", F.inline("counts")).join(distinct, "column_name", "left")
+            .select("column_name", "total_rows", "null_count", "nan_count",
+                    F.coalesce("distinct_count", F.lit(0)).cast("long").alias("distinct_count")))
 
 
 def _profile_sql() -> str:

@@ -18,7 +18,8 @@ from recoflow.functions.values import is_number
 from recoflow.operators.checks import count_distinct, dependency_violations, duplicate_keys, freshness, group_count, row_count
 from recoflow.operators.filters import equals, lookback, on_day, since
 from recoflow.operators.joins import enrich, rows_for_keys
-from recoflow.operators.ranking import first_per_group, row_number_in_group, sort_report
+from recoflow.operators.numbering import number_rows
+from recoflow.operators.ranking import first_per_group, sort_report
 from recoflow.plans import core
 from recoflow.session import scratch_path
 from recoflow.sources.sinks import export_violations, overwrite_partitions, read_partitioned, read_violations
@@ -75,13 +76,13 @@ def recommendations_in_lookback(spark: SparkSession, data_dir: str, as_of=None,
                                 days: int = core.DEFAULT_DAYS) -> DataFrame:
     """Rows created from ``days`` before the run day on, with no upper bound."""
     t = Tables(spark, data_dir)
-    return lookback(t.recommendations, "CREATED_DATE", as_of or jobs.latest_update(t.recommendations), days)
+    return lookback(t.recommendations, "CREATED_DATE", jobs.run_day(t, as_of), days)
 
 
 def recommendations_on_day(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Rows updated on the run day."""
     t = Tables(spark, data_dir)
-    return on_day(t.recommendations, "LAST_UPDATE", as_of or jobs.latest_update(t.recommendations))
+    return on_day(t.recommendations, "LAST_UPDATE", jobs.run_day(t, as_of))
 
 
 def products_of_business(spark: SparkSession, data_dir: str, business: str = core.DEFAULT_BUSINESS) -> DataFrame:
@@ -136,9 +137,8 @@ def brand_pack_pairs(spark: SparkSession, data_dir: str, business: str = core.DE
 
 def ranked_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row numbered within its outlet and update day by rating (NULL first), group, time."""
-    ranked = row_number_in_group(Tables(spark, data_dir).recommendations, ["poc_code", "LAST_UPDATE"],
-                                 core.MIN_RATING_ORDER, "pos")
-    return ranked.select(*core.MIN_RATING_COLUMNS, "pos")
+    rows = Tables(spark, data_dir).recommendations.select(*core.MIN_RATING_COLUMNS)
+    return number_rows(rows, ["poc_code", "LAST_UPDATE"], core.MIN_RATING_ORDER)
 
 
 def sorted_product_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,10 +180,11 @@ def freshness_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def freshness_check(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The generic freshness check: rows and distinct outlets on the run day, staleness."""
+    """The generic freshness check: rows and distinct outlets on the run day, staleness.
+
+    An empty table is stale today."""
     t = Tables(spark, data_dir)
-    day = as_of or jobs.latest_update(t.recommendations)
-    return freshness(t.recommendations, "LAST_UPDATE", "poc_code", day)
+    return freshness(t.recommendations, "LAST_UPDATE", "poc_code", jobs.run_day(t, as_of))
 
 
 def group_key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,8 +225,8 @@ DISTINCT_OUTLET_COUNT_SQL = "SELECT COUNT(DISTINCT poc_code) AS distinct_pocs FR
 BRAND_PACK_PAIRS_SQL = "SELECT DISTINCT HIGH_pid, brand_pack FROM products WHERE business = 'CZA'\n"
 RANKED_RECOMMENDATIONS_SQL = """
 SELECT poc_code, HIGH_pid, rating, recommendation_ts, LAST_UPDATE,
-       CAST(ROW_NUMBER() OVER (PARTITION BY poc_code, LAST_UPDATE
-            ORDER BY rating NULLS FIRST, HIGH_pid NULLS FIRST, recommendation_ts NULLS FIRST) AS INTEGER) AS pos
+       ROW_NUMBER() OVER (PARTITION BY poc_code, LAST_UPDATE
+                          ORDER BY rating NULLS FIRST, HIGH_pid NULLS FIRST, recommendation_ts NULLS FIRST) AS pos
 FROM recommendations
 """
 SORTED_PRODUCT_REPORT_SQL = """

@@ -7,7 +7,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from recoflow.plans import core
+from recoflow import jobs, steps
+from recoflow.functions.supplemental import REPEATED_KEYS
+from recoflow.plans import business, core, outlets, quality
+from recoflow.sources.keyed import read_keyed_table
 from tests import edge_data as E
 
 SINCE = dt.date(2024, 1, 10)
@@ -109,3 +112,39 @@ def test_stale_day_streaks_on_hand_built_loads(spark):
                 expected.append((name, d(run[0]), d(run[-1]), len(run)))
                 run = []
     assert got == sorted(expected)
+
+
+def test_steps_with_a_run_day_accept_an_empty_table(spark, workdir):
+    E.recommendations(spark).limit(0).write.parquet(f"{workdir}/recommendations.parquet")
+    assert steps.recommendations_on_day(spark, workdir).count() == 0
+    assert steps.recommendations_in_lookback(spark, workdir).count() == 0
+    stale = steps.freshness_check(spark, workdir).collect()
+    assert [tuple(r)[1:] for r in stale] == [(0, 0, True)] and stale[0].check_date == jobs.today(spark)
+
+
+def test_reports_of_an_empty_table_keep_their_fixed_rows(spark):
+    empty = E.recommendations(spark).limit(0)
+    profile = quality.column_null_profile(empty).collect()
+    assert sorted(r.column_name for r in profile) == sorted(empty.columns)
+    assert {tuple(r)[1:] for r in profile} == {(0, 0, 0, 0)}
+    pocs = spark.createDataFrame([], "poc_code long, zone string, segment string, updated_at timestamp_ntz")
+    assert [tuple(r) for r in outlets.zone_segment_rollup(empty, pocs).collect()] == [("total", None, None, 0, 0, None)]
+
+
+def test_json_text_with_a_repeated_key_is_an_object(spark):
+    setting = spark.conf.get(REPEATED_KEYS, None)
+    rows = E.recommendations(spark).limit(1).withColumn("supplemental", F.lit('{"reason":"a","rank":1,"rank":2}'))
+    parsed = business.supplemental_parsed(rows).first()
+    assert (parsed.valid_json, parsed.reason, parsed.rec_rank) == (True, "a", 2)
+    assert spark.conf.get(REPEATED_KEYS, None) == setting
+
+
+def test_slim_products_without_an_id_stay_aside_over_several_loads(spark, workdir):
+    schema = "pid long, sku_name string, brand string, container string, volume_ml long, is_active boolean, loaded_at timestamp_ntz"
+    for load, names in enumerate([["x", "x", "y"], ["z"]]):
+        rows = [(None, name, None, "can", 1, True, E.T(2024, 1, 1 + load)) for name in names] + [(1, "p", "b", "can", 1, True, E.T(2024, 1, 1))]
+        folder = f"{workdir}/{load}"
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/product_slim.parquet")
+        jobs.product_slim_current(spark, folder, output_path=f"{workdir}/current")
+    aside = read_keyed_table(spark, f"{workdir}/current_null_pid")
+    assert sorted(r.sku_name for r in aside.collect()) == ["x", "y", "z"]
