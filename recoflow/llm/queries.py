@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from recoflow.llm import language_id, packing, quality_rules as rules
 from recoflow.llm.decontamination import mark_contaminated
+from recoflow.llm.lexical_search import search
+from recoflow.llm.mixing import mix_sources
+from recoflow.llm.phrases import best_phrases, mine_phrases
 from recoflow.llm.quality_classifier import fit_quality_model, quality_score, statistics_of
 from recoflow.llm.repeated_spans import kept_sha256, mark_repeated_spans
 from recoflow.llm.secret_scan import PATTERNS, find_secrets
@@ -20,6 +23,7 @@ from recoflow.llm.warc import read_archives, write_archives
 from recoflow.sources.scratch import materialise, temporary_folder
 
 ACCEPTED_SCORE = 0.3
+PHRASES_PER_LANGUAGE = 2_000
 URL_RULES = [
     Rule("allow", "org", "/"),
     Rule("block", "example.org", "/es/"),
@@ -127,3 +131,23 @@ def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                          removed.alias("n_removed"), F.size("repeated").cast("long").alias("n_spans"),
                          kept_sha256("text", "repeated").alias("kept_sha256"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words occur together most above chance."""
+    mined = mine_phrases(corpus_table(spark, data_dir, "documents"))
+    return best_phrases(mined, PHRASES_PER_LANGUAGE).select(
+        "lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document go into a mix in which each source has its target share."""
+    mixed = mix_sources(corpus_table(spark, data_dir, "documents"))
+    return mixed.select(F.col("id").alias("doc_id"), "size", "source_size", "target",
+                        (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    found = search(corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "benchmark"))
+    return found.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
