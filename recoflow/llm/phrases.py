@@ -30,7 +30,7 @@ MIN_COUNT = 100
 ABSORBED_PERCENT = 100          # of a phrase's occurrences that lie in one longer phrase
 TRIE_BYTES = 32 << 20
 COUNTED_WORDS = 1 << 18         # different words counted in memory before they are passed on
-TEXT_BYTES = 8 << 20            # text whose states advance together
+TEXT_BYTES = 2 << 20            # text whose states advance together
 NO_LANGUAGE = "und"
 
 # How far a phrase occurs above chance. Decimals, because the products may pass 64 bits.

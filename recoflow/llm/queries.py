@@ -85,7 +85,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = temporary_folder(spark, "warc")
     records = read_archives(write_archives(corpus_table(spark, data_dir, "pages"), folder), folder, payloads=False)
     field = F.col("fields").getItem
-    page = lambda name: F.regexp_extract(field(name), r"^<urn:page:(\d+)>$", 1).try_cast("long")
+    page = lambda name: F.regexp_extract(field(name), r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
     return records.where("problem IS NULL").select(
         page("warc-record-id").alias("page_id"), field("x-payload-length").cast("long").alias("payload_bytes"),
         F.substring_index(field("warc-payload-digest"), ":", -1).alias("payload_digest"),

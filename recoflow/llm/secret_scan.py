@@ -8,14 +8,15 @@ Fixed patterns (assignments to a password-like name, access key ids, long hexade
 always listed, with that verdict. Other long tokens of mixed characters are listed if live.
 
 Everything is a DataFrame expression. Texts are searched once; only the tokens' hashes and
-positions are shuffled, combined before they move.
+lengths are shuffled, combined before they move. Positions are running sums over the matches of a
+document, so the work grows in step with their number.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from recoflow.llm.text import row_key
+from recoflow.llm.text import row_key, unused_name
 from recoflow.sources.scratch import materialise
 
 # Pattern, the group whose length counts, and its least length. In the order in which kinds with
@@ -27,44 +28,50 @@ PATTERNS = {
 }
 OWNED = "owned"
 # A run of at least 24 token characters with a digit, a capital and a small letter.
-MIXED_TOKEN = (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,200}[0-9])(?=[a-z0-9+/_=-]{0,200}[A-Z])"
-               r"(?=[A-Z0-9+/_=-]{0,200}[a-z])[A-Za-z0-9+/_=-]{24,}")
+MIXED_TOKEN = (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[a-z0-9+/_=-]*+[A-Z])"
+               r"(?=[A-Z0-9+/_=-]*+[a-z])[A-Za-z0-9+/_=-]{24,}+")
+SEARCHED = PATTERNS | {OWNED: (MIXED_TOKEN, 0, 24)}
 MAX_OWNERS = 1
 MAX_REPOSITORIES = 10
-SPAN = "struct<start:int,rank:int,end:int,kind:string,value:bigint>"
+MATCH = "struct<rank:int,place:int,before:int,length:int,counted:int,value:bigint>"
+SECRET = "struct<start:int,end:int,kind:string,live:boolean,free_from:int>"
 
 
-def pattern_spans(text: Column, kind: str, rank: int, pattern: str, group: int, least: int) -> Column:
-    """Where ``pattern`` matches, in characters: an array of SPAN with a hash of what ``group`` holds."""
+def pattern_matches(text: Column, rank: int, pattern: str, group: int) -> Column:
+    """Every match of ``pattern`` in order as an array of MATCH: the characters between it and the match
+    before, its length, that of ``group`` and a hash of what ``group`` holds."""
     expression = F.lit(pattern)
     matches = F.arrays_zip(F.split(text, pattern, -1).alias("before"),
                            F.regexp_extract_all(text, expression, F.lit(0)).alias("match"),
                            F.regexp_extract_all(text, expression, F.lit(group)).alias("counted"))
-    # The text before each match and the match itself add up to the positions.
-    none = F.array().cast(f"array<{SPAN}>")
-    placed = F.aggregate(
-        F.filter(matches, lambda m: m["match"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), none.alias("spans")),
-        lambda done, m: F.struct(
-            (done["at"] + F.length(m["before"]) + F.length(m["match"])).alias("at"),
-            F.when(F.length(m["counted"]) < least, done["spans"]).otherwise(F.concat(done["spans"], F.array(F.struct(
-                (done["at"] + F.length(m["before"])).alias("start"), F.lit(rank).alias("rank"),
-                (done["at"] + F.length(m["before"]) + F.length(m["match"])).alias("end"), F.lit(kind).alias("kind"),
-                F.xxhash64(m["counted"]).alias("value"))))).alias("spans")),
-        lambda done: done["spans"])
-    return F.when(text.rlike(pattern), placed).otherwise(none)
-
-
-def fixed_spans(text: Column) -> Column:
-    """Spans of the fixed patterns, by start."""
-    return F.array_sort(F.concat(*[pattern_spans(text, kind, rank, *how)
-                                   for rank, (kind, how) in enumerate(PATTERNS.items())]))
+    found = F.transform(F.filter(matches, lambda m: m["match"].isNotNull()), lambda m, place: F.struct(
+        F.lit(rank).alias("rank"), place.alias("place"), F.length(m["before"]).alias("before"),
+        F.length(m["match"]).alias("length"), F.length(m["counted"]).alias("counted"),
+        F.xxhash64(m["counted"]).alias("value")))
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(f"array<{MATCH}>"))
+
+
+def placed_spans(found: DataFrame) -> DataFrame:
+    """One row per span: those of the fixed patterns, and mixed tokens that meet none of them."""
+    kinds, owned = F.lit(list(SEARCHED)), len(PATTERNS)
+    rows = found.select("*", F.explode("matches").alias("match")).select("*", "match.*").drop("matches", "match")
+    so_far = Window.partitionBy("document", "rank").orderBy("place")
+    spans = (rows.withColumn("end", F.sum(F.col("before") + F.col("length")).over(so_far).cast("int"))
+             .withColumn("start", F.col("end") - F.col("length"))
+             .where(F.col("counted") >= F.element_at(F.lit([least for *_, least in SEARCHED.values()]), F.col("rank") + 1)))
+    # Of the fixed spans that start before a token's end, one reaches into the token if the furthest does.
+    is_fixed = F.col("rank") < owned
+    by_reach = Window.partitionBy("document").orderBy(F.when(is_fixed, F.col("start")).otherwise(F.col("end") - 1), "rank")
+    reached = F.max(F.when(is_fixed, F.col("end"))).over(by_reach.rowsBetween(Window.unboundedPreceding, 0))
+    return (spans.withColumn("reached", F.coalesce(reached, F.lit(0))).where(is_fixed | (F.col("reached") <= F.col("start")))
+            .select("document", "key", "repository", "owner", "value", "start", "rank", "end",
+                    F.element_at(kinds, F.col("rank") + 1).alias("kind")))
 
 
 def live_values(candidates: DataFrame, max_owners: int, max_repositories: int) -> DataFrame:
     """The values that few enough owners and repositories have."""
     first_copy = F.min(F.struct("repository", "owner")).alias("first")
-    return (candidates.groupBy("span.value", "_key.text").agg(first_copy).groupBy("value")
+    return (candidates.groupBy("value", "key.text").agg(first_copy).groupBy("value")
             .agg(F.count_distinct("first.owner").alias("owners"),
                  F.count_distinct(F.coalesce(F.col("first.repository").cast("string"), F.col("text").cast("string")))
                  .alias("repositories"))
@@ -75,7 +82,8 @@ def live_values(candidates: DataFrame, max_owners: int, max_repositories: int) -
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repository_col: str = "doc_id",
                  owner_col: str = "source", max_owners: int = MAX_OWNERS,
                  max_repositories: int = MAX_REPOSITORIES) -> DataFrame:
-    """``docs`` with ``secrets``: an array of start, end (characters, end exclusive), kind and live, by start.
+    """``docs`` with ``secrets``, by start: an array of start, end (characters, end exclusive), kind, live and
+    free_from, the end of what earlier spans cover.
 
     A candidate is live if at most ``max_owners`` owners and ``max_repositories`` repositories have
     it. Matches of the fixed patterns are all listed; other tokens, of kind ``owned``, only if live.
@@ -84,35 +92,36 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ``secrets`` is replaced.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    found = (docs.select(row_key(id_col, text_col).alias("_key"), F.col(repository_col).alias("repository"),
-                         F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"),
-                         fixed_spans(text).alias("fixed"),
-                         pattern_spans(text, OWNED, len(PATTERNS), MIXED_TOKEN, 0, 1).alias("tokens"))
-             .where((F.size("fixed") > 0) | (F.size("tokens") > 0)))
-    found = materialise(found, "secret-candidates")
-
-    apart = F.filter("tokens", lambda t: ~F.exists(
-        "fixed", lambda f: (f["start"] < t["end"]) & (t["start"] < f["end"])))
-    candidates = found.select("_key", "repository", "owner", F.explode(F.concat("fixed", apart)).alias("span"))
-    judged = (candidates.withColumn("value", F.col("span.value"))
-              .join(live_values(candidates, max_owners, max_repositories), "value", "left")
-              .withColumn("live", F.coalesce("live", F.lit(False)))
-              .where(F.col("live") | (F.col("span.kind") != OWNED)))
-    spans = F.array_sort(F.collect_set(F.struct("span.start", "span.rank", "span.end", "span.kind", "live")))
-    secrets = judged.groupBy("_key").agg(spans.alias("spans")).select("_key", F.transform(
-        "spans", lambda s: F.struct(s["start"], s["end"], s["kind"], s["live"])).alias("secrets"))
-    empty = F.array().cast("array<struct<start:int,end:int,kind:string,live:boolean>>")
-    return (docs.drop("secrets").withColumn("_key", row_key(id_col, text_col)).join(secrets, "_key", "left")
-            .withColumn("secrets", F.coalesce("secrets", empty)).drop("_key"))
+    matches = [pattern_matches(text, rank, pattern, group) for rank, (pattern, group, _) in enumerate(SEARCHED.values())]
+    found = docs.select(row_key(id_col, text_col).alias("key"), F.col(repository_col).alias("repository"),
+                        F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"),
+                        F.concat(*matches).alias("matches")).where(F.size("matches") > 0)
+    # Written out, so that every later step sees the same numbers.
+    found = materialise(found.withColumn("document", F.monotonically_increasing_id()), "secret-candidates")
+
+    candidates = placed_spans(found)
+    judged = (candidates.join(live_values(candidates, max_owners, max_repositories), "value", "left")
+              .withColumn("live", F.coalesce("live", F.lit(False))).where(F.col("live") | (F.col("kind") != OWNED)))
+    earlier = Window.partitionBy("document").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
+    spans = F.array_sort(F.collect_set(F.struct("start", "rank", "end", "kind", "live", "free_from")))
+    listed = (judged.withColumn("free_from", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+              .groupBy("key").agg(spans.alias("spans")))
+    key = unused_name(docs, "key")
+    secrets = listed.select(F.col("key").alias(key), F.transform("spans", lambda s: F.struct(
+        s["start"], s["end"], s["kind"], s["live"], s["free_from"])).alias("secrets"))
+    return (docs.drop("secrets").withColumn(key, row_key(id_col, text_col)).join(secrets, key, "left")
+            .withColumn("secrets", F.coalesce("secrets", F.array().cast(f"array<{SECRET}>"))).drop(key))
 
 
 def mask_secrets(text: Column, secrets: Column, mask: str = "[secret]") -> Column:
     """``text`` with every span of ``secrets`` replaced; overlapping spans count as one."""
-    done = F.aggregate(
-        secrets, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")),
-        lambda done, s: F.struct(
-            F.greatest(done["at"], s["end"]).alias("at"),
-            F.when(s["start"] < done["at"], done["text"]).otherwise(F.concat(
-                done["text"], F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.lit(mask))).alias("text")),
-        lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
-    return F.when(F.size(secrets) > 0, done).otherwise(text)
+    def join_pieces(wide: Column) -> Column:
+        piece = lambda start, end: F.decode(F.substring(wide, 4 * start + 1, 4 * (end - start)), "UTF-32")
+        masked = F.transform(secrets, lambda s: F.when(s["start"] < s["free_from"], "").otherwise(
+            F.concat(piece(s["free_from"], s["start"]), F.lit(mask))))
+        last = F.array_max(F.transform(secrets, lambda s: s["end"]))
+        return F.concat(F.array_join(masked, ""), piece(last, F.length(text)))
+
+    # Four bytes a character, so that a piece is cut out without counting from the start. The array
+    # of one has them encoded once, not for every piece.
+    return F.when(F.size(secrets) > 0, F.transform(F.array(F.encode(text, "UTF-32")), join_pieces)[0]).otherwise(text)

@@ -21,7 +21,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from recoflow.llm.text import LOWER_BYTES, row_key, utf8
+from recoflow.llm.text import LOWER_BYTES, row_key, unused_name, utf8
 from recoflow.operators.components import connected_components
 from recoflow.sources.scratch import materialise
 
@@ -178,8 +178,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     component NULL. Columns of ``docs`` named like a new column are replaced.
     """
     keys = group_keys(docs, id_col, text_col, shingle_words, max_distance).drop("group", "copies")
-    return (docs.drop("fingerprint", "component").withColumn("_key", row_key(id_col, text_col))
-            .join(keys, "_key").drop("_key"))
+    key = unused_name(docs, "_key")
+    return (docs.drop("fingerprint", "component").withColumn(key, row_key(id_col, text_col))
+            .join(keys.withColumnRenamed("_key", key), key).drop(key))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -191,8 +192,9 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # Groups without any id keep a row all the same.
     nameless = keys.where("component IS NULL").groupBy("group").agg(first)
     chosen = materialise(named.union(nameless).select("first.*"), "simhash-kept")
-    keyed = docs.withColumn("_key", row_key(id_col, text_col))
+    key = unused_name(docs, "_key")
+    keyed, chosen = docs.withColumn(key, row_key(id_col, text_col)), chosen.withColumnRenamed("_key", key)
     # Only repeated rows need a look at each other; both joins read one shuffle of the documents.
-    unique = keyed.join(chosen.where("copies = 1").select("_key"), "_key")
-    repeated = keyed.join(chosen.where("copies > 1").select("_key"), "_key").dropDuplicates(["_key"])
-    return unique.union(repeated).select(*docs.columns)
+    unique = keyed.join(chosen.where("copies = 1").select(key), key)
+    repeated = keyed.join(chosen.where("copies > 1").select(key), key).dropDuplicates([key])
+    return unique.union(repeated).drop(key)

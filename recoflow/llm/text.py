@@ -59,3 +59,11 @@ def repeated_line_count(data: bytes) -> int:
 def row_key(id_col: str, text_col: str) -> Column:
     """Tells rows apart by id and text, so NULL or repeated ids do no harm; only equal rows share one."""
     return F.struct(F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("text"))
+
+
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -7,7 +7,8 @@ is a gzip member of its own.
 The reader salvages damaged archives. A record whose checksum, length or payload digest fails is
 not the end of the file: the reader searches on for the next gzip member or plain version line
 that holds a valid record, and reports the bytes in between as a gap. A gzip member may hold many
-records; within its contents the reader goes on in the same way.
+records; within its contents the reader goes on in the same way. Of a member that is cut off or
+damaged, the records before the damage are kept. No more than one record is held in memory.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
-from itertools import chain, islice
 from typing import NamedTuple
 
 import pandas as pd
@@ -33,6 +33,8 @@ GZIP_WITH_HEADER = 31
 GZIP_START, PLAIN_START = b"\x1f\x8b\x08", b"WARC/1."
 RECORD_START = re.compile(re.escape(GZIP_START) + b"|" + re.escape(PLAIN_START))
 BUFFER_BYTES = 1 << 20
+UNPACKED_BYTES = 512            # compressed bytes at a time; damage is located to within as many
+HEADER_BYTES = 1 << 20          # a longer header is taken for damage
 BATCH_ROWS, BATCH_BYTES = 5_000, 64 << 20
 
 
@@ -103,7 +105,8 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
 class Record(NamedTuple):
     """A record, or a gap if ``problem`` says why the bytes could not be read.
 
-    All records and gaps within one gzip member have the offset and length of that member.
+    All records and gaps within one gzip member have the offset and length of that member, up to the
+    last whole record if it is cut off or damaged.
     """
     offset: int
     length: int
@@ -116,10 +119,22 @@ class DamagedRecord(ValueError):
     pass
 
 
+class IncompleteRecord(DamagedRecord):
+    """The data ends before the record does; ``missing`` more bytes are needed at least."""
+
+    def __init__(self, missing: int):
+        super().__init__("cut-off record")
+        self.missing = missing
+
+
 def parse_record(data: bytes, at: int = 0) -> tuple[dict[str, str], bytes, int]:
     """Fields (names in lower case), payload and total length of the record that starts at ``at``."""
-    blank = data.find(b"\r\n\r\n", at) if data.startswith(PLAIN_START, at) else -1
+    if PLAIN_START.startswith(data[at:at + len(PLAIN_START)]) and len(data) - at < len(PLAIN_START):
+        raise IncompleteRecord(1)
+    blank = data.find(b"\r\n\r\n", at, at + HEADER_BYTES) if data.startswith(PLAIN_START, at) else -1
     if blank < 0:
+        if data.startswith(PLAIN_START, at) and len(data) - at < HEADER_BYTES:
+            raise IncompleteRecord(1)
         raise DamagedRecord("no record header")
     lines = data[at:blank].decode("utf-8", "surrogatepass").split("\r\n")[1:]
     fields = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
@@ -127,58 +142,110 @@ def parse_record(data: bytes, at: int = 0) -> tuple[dict[str, str], bytes, int]:
         raise DamagedRecord("no content length")
     start = blank + 4
     end = start + int(fields["content-length"])
+    if end + 4 > len(data):
+        raise IncompleteRecord(end + 4 - len(data))
     if data[end:end + 4] != b"\r\n\r\n":
         raise DamagedRecord("wrong content length")
     payload = data[start:end]
-    digest = fields.get("warc-payload-digest", "")
-    if fields.get("warc-type") == "response" and digest.startswith("sha1:") and digest[5:] != base32_sha1(payload):
+    if has_digest(fields) and fields["warc-payload-digest"][5:] != base32_sha1(payload):
         raise DamagedRecord("wrong payload digest")
     return fields, payload, end + 4 - at
 
 
-def member_records(data: bytes) -> Iterator[tuple[str | None, dict[str, str], bytes]]:
-    """Problem, fields and payload of every record and gap in the contents of a gzip member."""
-    at, problem = 0, None
-    while at < len(data):
+def has_digest(fields: dict[str, str]) -> bool:
+    """Whether the record's own payload can be checked."""
+    return fields.get("warc-type") == "response" and fields.get("warc-payload-digest", "").startswith("sha1:")
+
+
+def unpack_member(source: io.BufferedReader, offset: int) -> Iterator[tuple[bytes, int]]:
+    """Contents of the gzip member at ``offset`` in pieces, each with the compressed bytes used so far."""
+    source.seek(offset)
+    unpack, taken = zlib.decompressobj(GZIP_WITH_HEADER), 0
+    while not unpack.eof:
+        data = unpack.unconsumed_tail
+        if not data:
+            data = source.read(UNPACKED_BYTES)
+            taken += len(data)
+        if not data:
+            raise DamagedRecord("cut-off member")
+        try:
+            piece = unpack.decompress(data, BUFFER_BYTES)
+        except zlib.error:
+            raise DamagedRecord("damaged member") from None
+        yield piece, taken - len(unpack.unconsumed_tail) - len(unpack.unused_data)
+
+
+def measure_member(source: io.BufferedReader, offset: int) -> tuple[int, str | None]:
+    """Compressed length of a gzip member, and what is wrong with it, if anything."""
+    length = 0
+    try:
+        for _, length in unpack_member(source, offset):
+            pass
+    except DamagedRecord as error:
+        return length, str(error)
+    return length, None
+
+
+def member_records(source: io.BufferedReader, offset: int) -> Iterator[tuple[str | None, dict[str, str], bytes, int]]:
+    """Problem, fields, payload and compressed bytes read so far, for every record and gap in a gzip member.
+
+    If a checksum fails, the last record only counts if its own digest is right.
+    """
+    data, at, used, pieces = b"", 0, 0, unpack_member(source, offset)
+    problem = held = damage = None
+
+    def more(wanted: int) -> bytes:
+        nonlocal damage, used
+        parts = []
+        try:
+            while wanted > 0 and (piece := next(pieces, None)):
+                parts.append(piece[0])
+                used = piece[1]
+                wanted -= len(piece[0])
+        except DamagedRecord as error:
+            damage = str(error)
+        return b"".join(parts)
+
+    while True:
         try:
             fields, payload, length = parse_record(data, at)
         except (DamagedRecord, UnicodeDecodeError) as error:
+            if isinstance(error, IncompleteRecord) and (added := more(error.missing)):
+                data, at = data[at:] + added, 0
+                continue
+            if at == len(data):
+                break
             problem = problem or str(error)
             following = data.find(PLAIN_START, at + 1)
-            at = len(data) if following < 0 else following
+            # A version line may straddle two pieces.
+            at = max(at + 1, len(data) - len(PLAIN_START) + 1) if following < 0 else following
             continue
+        if held:
+            yield held
         if problem:
-            yield problem, {}, b""
+            yield problem, {}, b"", used
             problem = None
-        yield None, fields, payload
+        held = (None, fields, payload, used)
         at += length
-    if problem:
-        yield problem, {}, b""
+    if held and (damage != "damaged member" or has_digest(held[1])):
+        yield held
+    if problem and not damage:
+        yield problem, {}, b"", used
 
 
-def read_member(source: io.BufferedReader, offset: int) -> tuple[bytes, int]:
-    """Contents and compressed length of the gzip member at ``offset``."""
+def read_plain(source: io.BufferedReader, offset: int) -> tuple[dict[str, str], bytes, int]:
+    """The uncompressed record at ``offset``, like :func:`parse_record`; reads little more than the record."""
     source.seek(offset)
-    unpack, parts, taken, step = zlib.decompressobj(GZIP_WITH_HEADER), [], 0, 4096
-    while not unpack.eof:
-        data = source.read(step)
-        if not data:
-            raise DamagedRecord("cut-off member")
+    data, wanted = b"", 4096
+    while True:
+        added = source.read(wanted)
+        data += added
         try:
-            parts.append(unpack.decompress(data))
-        except zlib.error:
-            raise DamagedRecord("damaged member") from None
-        taken, step = taken + len(data), min(2 * step, BUFFER_BYTES)
-    return b"".join(parts), taken - len(unpack.unused_data)
-
-
-def read_plain(source: io.BufferedReader, offset: int) -> bytes:
-    """Enough bytes from ``offset`` on to hold the uncompressed record that starts there."""
-    source.seek(offset)
-    data = source.read(BUFFER_BYTES)
-    length = re.search(rb"\r\ncontent-length:\s*(\d+)\r\n", data.partition(b"\r\n\r\n")[0] + b"\r\n", re.I)
-    missing = int(length[1]) + data.find(b"\r\n\r\n") + 8 - len(data) if length else 0
-    return data + source.read(missing) if missing > 0 else data
+            return parse_record(data)
+        except IncompleteRecord as error:
+            if not added:
+                raise
+            wanted = max(error.missing, 4096)
 
 
 def next_start(source: io.BufferedReader, offset: int) -> int | None:
@@ -201,14 +268,15 @@ def salvage(source: io.BufferedReader, size: int) -> Iterator[Record]:
         first = source.read(len(PLAIN_START))
         try:
             if first.startswith(GZIP_START):
-                data, length = read_member(source, offset)
-                records = member_records(data)
-                opening = list(islice(records, 2))
-                if all(found[0] for found in opening):  # nothing but a gap
-                    raise DamagedRecord(opening[0][0] if opening else "empty member")
+                length, damage = measure_member(source, offset)
+                good = (found[3] for found in member_records(source, offset) if not found[0])
+                readable = max(good, default=0) if damage else next(good, 0)
+                if not readable:
+                    raise DamagedRecord(damage or "no record header")
+                length = readable if damage else length
             elif first == PLAIN_START:
-                fields, payload, length = parse_record(read_plain(source, offset))
-                opening, records = [(None, fields, payload)], iter(())
+                fields, payload, length = read_plain(source, offset)
+                damage, records = None, [(None, fields, payload)]
             else:
                 raise DamagedRecord("no record start")
         except (DamagedRecord, UnicodeDecodeError) as error:
@@ -220,9 +288,15 @@ def salvage(source: io.BufferedReader, size: int) -> Iterator[Record]:
         if gap is not None:
             yield Record(gap, offset - gap, problem, {}, b"")
             gap = None
-        for found in chain(opening, records):
+        if first.startswith(GZIP_START):
+            records = (found[:3] for found in member_records(source, offset))
+        for found in records:
             yield Record(offset, length, *found)
         offset += length
+        if damage:
+            gap, problem = offset, damage
+            following = next_start(source, offset)
+            offset = size if following is None else following
     if gap is not None:
         yield Record(gap, size - gap, problem, {}, b"")
 

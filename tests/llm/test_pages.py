@@ -1,6 +1,7 @@
 """WARC archives and the URL filter on pages made up for the tests."""
 
 import io
+import random
 import zlib
 
 from recoflow.llm.url_filter import Rule, filter_urls
@@ -45,15 +46,49 @@ def test_a_member_may_hold_many_records():
     assert {(r.offset, r.length) for r in found[:5]} == {(0, len(whole))} and found[5].offset == len(whole)
 
 
+class CountingBytes(io.BytesIO):
+    taken = 0
+
+    def readinto(self, buffer):
+        got = super().readinto(buffer)
+        self.taken += got
+        return got
+
+
+def test_whole_records_before_a_cut_are_kept():
+    chance = random.Random(1)
+    payloads = [chance.randbytes(chance.randrange(1, 60_000)) for _ in range(50)]
+    pack = zlib.compressobj(6, zlib.DEFLATED, 31)
+    records = [record_bytes(str(i), None, payload, None, DATE) for i, payload in enumerate(payloads)]
+    whole = pack.compress(b"".join(records)) + pack.flush()
+    cut = whole[:len(whole) * 9 // 10]  # deliberately cut off
+    unpacked = len(zlib.decompressobj(31).decompress(cut))
+    complete = sum(sum(map(len, records[:i + 1])) <= unpacked for i in range(50))
+    found = read(cut)
+    assert [r.payload for r in found if not r.problem] == payloads[:complete] and complete > 40
+    assert [r.problem for r in found[complete:]] == ["cut-off member"]
+    # The member after it is found as well.
+    assert [r.payload for r in read(cut + member(1, b"next")) if not r.problem][-1] == b"next"
+    assert [r.payload for r in read(whole)] == payloads
+
+
+def test_plain_records_are_read_once():
+    data = b"".join(record_bytes(str(i), None, b"x" * 3000, None, DATE) for i in range(1000))
+    source = CountingBytes(data)
+    assert len(list(salvage(io.BufferedReader(source, 1 << 20), len(data)))) == 1000
+    assert source.taken < 1.5 * len(data)
+
+
 def test_archives_round_trip(spark):
     rows = [(3, "http://a/3", "same"), (1, None, "same"), (2, "http://a/2\r\nX: y", None), (None, "http://a/n", "same"),
-            (2 ** 60 + 1, "http://a/big", "ünique\r\n\r\nWARC/1.1\r\n"), (5, "http://a/5", "")]
+            (2 ** 60 + 1, "http://a/big", "ünique\r\n\r\nWARC/1.1\r\n"), (5, "http://a/5", ""),
+            (-4, "http://a/m", "minus")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(2)
     folder = temporary_folder(spark, "warc-test")
     read_back = {r.fields["warc-record-id"]: r for r in read_archives(write_archives(pages, folder, DATE), folder).collect()}
     kinds = {k[10:-1]: (r.fields["warc-type"], r.fields.get("warc-refers-to")) for k, r in read_back.items()}
     assert kinds == {"1": ("response", None), "3": ("revisit", "<urn:page:1>"), "": ("revisit", "<urn:page:1>"),
-                     "2": ("response", None), "5": ("revisit", "<urn:page:2>"), str(2 ** 60 + 1): ("response", None)}
+                     "2": ("response", None), "5": ("revisit", "<urn:page:2>"), "-4": ("response", None), str(2 ** 60 + 1): ("response", None)}
     big = read_back[f"<urn:page:{2 ** 60 + 1}>"]
     assert bytes(big.payload).decode() == rows[4][2]
     assert big.fields["warc-payload-digest"] == "sha1:" + base32_sha1(rows[4][2].encode())
