@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that its predecessor kept and applies one corpus operator. All but
-the last return the columns of the documents table, so stages can be left out or added.
+the last return the columns of the documents table, so stages can be left out or added. Operators add
+columns of their own; columns of the documents that happen to have such a name come out unchanged.
 """
 
 from __future__ import annotations
@@ -15,7 +16,20 @@ from recoflow.llm.queries import ACCEPTED_SCORE, labelled_statistics
 from recoflow.llm.secret_scan import find_secrets, mask_secrets
 from recoflow.llm.simhash import drop_near_duplicates
 from recoflow.llm.text import corpus_table
-from recoflow.sources.scratch import materialise
+from recoflow.sources.scratch import ScratchTable, materialise
+
+OTHERS = "other_columns"
+
+
+def set_aside(docs: DataFrame, used: list[str]) -> DataFrame:
+    """The ``used`` columns, and all others packed into one."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in used]
+    return docs.select(*used, F.struct(*others, F.lit(0).alias(OTHERS)).alias(OTHERS))
+
+
+def bring_back(docs: DataFrame, used: list[str], columns: list[str]) -> DataFrame:
+    """The documents with their ``columns`` as they were before :func:`set_aside`."""
+    return docs.select(*[F.col(c if c in used else f"{OTHERS}.`{c}`") for c in columns])
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,17 +46,20 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that do not repeat benchmark passages."""
-    marked = mark_contaminated(docs, corpus_table(spark, data_dir, "benchmark"))
-    return marked.where("NOT contaminated").select(*docs.columns)
+    used = ["doc_id", "text"]
+    marked = mark_contaminated(set_aside(docs, used), corpus_table(spark, data_dir, "benchmark"))
+    return bring_back(marked.where("NOT contaminated"), used, docs.columns)
 
 
 def mask_found_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with every secret in their text masked."""
-    masked = find_secrets(docs).withColumn("text", mask_secrets(F.col("text"), F.col("secrets")))
-    if "n_chars" in docs.columns:
+    used = [c for c in ("doc_id", "text", "source", "n_chars") if c in docs.columns]
+    found = find_secrets(set_aside(docs, used))
+    masked = found.withColumn("text", mask_secrets(F.col("text"), F.col("secrets")))
+    if "n_chars" in used:
         masked = masked.withColumn("n_chars", F.when(F.size("secrets") > 0, F.length("text")).otherwise(
             F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return masked.select(*docs.columns)
+    return bring_back(masked, used, docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -60,8 +77,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the documents table; each writes its rows before the next one starts."""
-    docs = corpus_table(spark, data_dir, "documents")
+    """All stages over the documents table; each writes its rows before the next one starts, and what it
+    read is deleted once it has."""
+    docs, before = corpus_table(spark, data_dir, "documents"), None
     for name, stage in STAGES[:-1]:
-        docs = materialise(stage(spark, docs, data_dir), name)
+        written = ScratchTable(stage(spark, docs, data_dir), name)
+        if before:
+            before.drop()
+        docs, before = written.rows, written
     return STAGES[-1][1](spark, docs, data_dir)
