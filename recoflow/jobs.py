@@ -16,15 +16,16 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from recoflow.functions.dates import as_date
 from recoflow.operators.checks import ALERT_SCHEMA
-from recoflow.plans import alerts as alert_reports, approx, business, core, graph, outlets, quality, sales, segments, volume
+from recoflow.plans import (affinity, alerts as alert_reports, approx, business, catalog, core, graph, outlets, publication,
+                            quality, reach, sales, segments, volume)
 from recoflow.session import scratch_path
 from recoflow.sources.history import merge_history
 from recoflow.sources.incremental import load_new_recommendation_files, read_curated_recommendations
 from recoflow.sources.keyed import is_folder, read_keyed_table, upsert_keyed_table
-from recoflow.sources.scratch import ScratchTable
+from recoflow.sources.scratch import ScratchTable, materialise
 from recoflow.sources.sinks import export_violations, overwrite_partitions, read_partitioned
 from recoflow.sources.tables import PRODUCT_SLIM_COLUMNS, Tables, table_path, typed_read_recommendations
-from recoflow.streaming import jobs as streams
+from recoflow.streaming import jobs as streams, overdue
 
 
 def latest_update(recs: DataFrame) -> dt.date | None:
@@ -593,6 +594,73 @@ def outlet_visit_list(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
     return sales.outlet_visit_list(t.recommendations, t.pocs, t.product_slim, run_day(t, as_of))
 
 
+def visit_list_changes(spark: SparkSession, data_dir: str, before=None, after=None) -> DataFrame:
+    """What turns the visit list of the day ``before`` into that of the day ``after``.
+
+    Without dates, the run day is compared with the latest update day before it.
+    """
+    t = Tables(spark, data_dir)
+    after = as_date(run_day(t, after))
+    before = before or latest_update(t.recommendations.where(F.col("LAST_UPDATE") < F.lit(after))) or after
+    days = [sales.outlet_visit_list(t.recommendations, t.pocs, t.product_slim, day) for day in (before, after)]
+    return sales.visit_list_changes(*days)
+
+
+def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One clean row per product from the three product tables."""
+    t = Tables(spark, data_dir)
+    return catalog.product_catalog(t.products, t.product_slim, t.hpid_info)
+
+
+def republish_min_ratings(spark: SparkSession, data_dir: str, since=core.DEFAULT_SINCE,
+                          output_path: str | None = None) -> DataFrame:
+    """Outlet days whose published lowest rating is out of date; all outlets of those days are published again.
+
+    The present rows replace the days' partitions of the table at ``output_path`` (default: a new
+    folder under the shared checkpoint root).
+    """
+    t = Tables(spark, data_dir)
+    ratings = materialise(publication.lowest_ratings_then_and_now(t.recommendation_arrivals, t.publications, since),
+                          "lowest-ratings")
+    changes = publication.outdated_ratings(ratings)
+    affected = ratings.join(changes.select("LAST_UPDATE").distinct(), "LAST_UPDATE", "left_semi")
+    overwrite_partitions(affected.select("poc_code", "now.HIGH_pid", "now.rating", "now.recommendation_ts", "LAST_UPDATE"),
+                         output_path or scratch_path(spark, "republished_min_ratings"), ["LAST_UPDATE"])
+    return changes
+
+
+def products_recommended_together(spark: SparkSession, data_dir: str, min_share: float = affinity.MIN_SHARE) -> DataFrame:
+    """Sets of products often recommended to an outlet on the same day."""
+    return affinity.products_recommended_together(Tables(spark, data_dir).recommendations, min_share)
+
+
+def similar_outlets(spark: SparkSession, data_dir: str, min_similarity: float = affinity.MIN_SIMILARITY,
+                    min_products: int = affinity.MIN_PRODUCTS) -> DataFrame:
+    """Pairs of outlets that are recommended largely the same products."""
+    return affinity.similar_outlets(Tables(spark, data_dir).recommendations, min_similarity, min_products)
+
+
+def trailing_outlet_reach(spark: SparkSession, data_dir: str, summary_path: str | None = None) -> DataFrame:
+    """Outlets reached by each recommendation type in the last 7 and 28 days, for every day.
+
+    The daily sketches are stored by day at ``summary_path`` (default: a new folder under the shared
+    checkpoint root), where ``plans.reach.outlets_reached`` answers any other period from them.
+    """
+    path = summary_path or scratch_path(spark, "outlet_sketches")
+    sketches = reach.daily_outlet_sketches(Tables(spark, data_dir).recommendations)
+    overwrite_partitions(sketches, path, ["LAST_UPDATE"])
+    schema = sketches.select("type", "outlets", "LAST_UPDATE").schema
+    return reach.trailing_outlet_reach(read_partitioned(spark, path, schema))
+
+
+def stream_overdue_snapshots(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                             deadline=overdue.DEADLINE) -> DataFrame:
+    """Days whose recommendations had not begun to arrive by the deadline, as deliveries stream in."""
+    work = _work(spark, "stream_overdue_snapshots", work_dir)
+    folder, pattern = _files(spark, data_dir, "recommendation_arrivals")
+    return overdue.stream_overdue_snapshots(spark, folder, work, deadline, pattern)
+
+
 def model_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each pair of models rates the same products for the same outlets on the same day."""
     return sales.model_head_to_head(Tables(spark, data_dir).recommendations)

@@ -46,6 +46,19 @@ GROUP BY r.poc_code, p.poc_name, p.zone, r.pid, s.sku_name
 """
 
 
+def visit_list_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What turns the visit list ``before`` into ``after``: pairs of outlet and product to add, remove or change."""
+    old = before.select("poc_code", "pid", F.struct("*").alias("old"))
+    new = after.select("poc_code", "pid", F.struct("*").alias("new"))
+    either = lambda name: F.coalesce(f"new.{name}", f"old.{name}").alias(name)
+    differ = ~(F.col("old.rating").eqNullSafe(F.col("new.rating")) & F.col("old.quantity").eqNullSafe(F.col("new.quantity")))
+    only = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(differ, "changed")
+    return (old.join(new, ["poc_code", "pid"], "full").withColumn("change", only).where(F.col("change").isNotNull())
+            .select("poc_code", "pid", "change", either("poc_name"), either("zone"), either("sku_name"),
+                    F.col("old.rating").alias("old_rating"), F.col("old.quantity").alias("old_quantity"),
+                    "new.rating", "new.quantity"))
+
+
 def model_head_to_head(recs: DataFrame) -> DataFrame:
     """Per pair of models: how they rate the same products for the same outlets on the same day."""
     case = ["poc_code", "pid", "LAST_UPDATE"]

@@ -33,7 +33,8 @@ POCS_COLUMNS = ["poc_code", "poc_name", "channel", "segment", "zone", "latitude"
 PRODUCT_SLIM_COLUMNS = ["pid", "sku_name", "brand", "container", "volume_ml", "is_active",
                         "loaded_at"]
 
-TABLE_NAMES = ("recommendations", "pocs", "hpid_info", "products", "product_slim", "alerts")
+TABLE_NAMES = ("recommendations", "pocs", "hpid_info", "products", "product_slim", "alerts",
+               "recommendation_arrivals", "publications")
 
 
 def table_path(data_dir: str, name: str) -> str:

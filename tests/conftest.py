@@ -11,7 +11,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("recommendations", "pocs", "hpid_info", "products", "product_slim", "alerts")
+TABLES = ("recommendations", "pocs", "hpid_info", "products", "product_slim", "alerts", "recommendation_arrivals",
+          "publications")
 
 
 def data_root() -> str:
