@@ -20,10 +20,14 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
+
+from recoflow.operators.ranking import top_k_per_group
+from recoflow.sources.scratch import materialise
 
 UNDETERMINED = "und"
 LEARNED_CHARACTERS = 160_000   # labelled text over all languages together
+LEAST_LEARNED = 4_000          # for each language; 1,000 characters take about 0.8 MB
 LONGEST_EXAMPLE = 8_000        # more of one labelled document would crowd out the variety of the rest
 ALPHABET = 96                  # codes with a column in the dense tables
 SEGMENT = 512
@@ -42,32 +46,33 @@ def labelled_examples(labelled: DataFrame, lang_col: str, text_col: str, id_col:
                       characters: int = LEARNED_CHARACTERS, longest: int = LONGEST_EXAMPLE) -> dict[str, str]:
     """A bounded sample of labelled text for every language that has any.
 
-    Whole documents of up to ``longest`` characters are taken in the order of a hash of their id
-    until a language has its share of ``characters``. If they do not fill it, longer documents
-    follow in pieces of that length, the first piece of each before any second one. Only what is
-    taken reaches the driver.
+    The languages share ``characters``, but each gets LEAST_LEARNED at least. Whole documents of up to
+    ``longest`` characters are taken in the order of a hash of their id until a language has its share.
+    If they do not fill it, longer documents follow in pieces of that length, the first piece of each
+    before any second one. The table is read twice, however many languages there are: for lengths, and
+    for the texts chosen. Only those reach the driver.
     """
+    most = max(1, characters // 250)
     rows = (labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull() & (F.length(text_col) > 0))
             .select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("h")))
-    languages = [r[0] for r in rows.select("lang").distinct().collect()]
-    share = characters // max(1, len(languages))
-    most = max(1, share // 250)
-    short = rows.where(F.length("text") <= longest).withColumn("piece", F.lit(0))
-    last_piece = F.least(F.floor((F.length("text") - 1) / longest), F.lit(most - 1)).cast("int")
-    pieces = (rows.where(F.length("text") > longest)
-              .withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece)))
-              .withColumn("text", F.substring("text", F.col("piece") * longest + 1, F.lit(longest))))
-    examples = {}
-    for lang in sorted(languages):
-        text = ""
-        for source in (short, pieces):
-            if len(text) >= share:
-                break
-            for row in source.where(F.col("lang") == lang).orderBy("piece", "h", "text").limit(most).toLocalIterator():
-                text += letters_only(row.text) + " "
-                if len(text) >= share:
-                    break
-        examples[lang] = text
+    size = F.length("text")
+    last_piece = F.least(F.floor((size - 1) / longest), F.lit(most - 1)).cast("int")
+    pieces = (rows.select("lang", "h", size.alias("size"), (size > longest).alias("cut"),
+                          F.explode(F.sequence(F.lit(0), last_piece)).alias("piece"))
+              .withColumn("size", F.least(F.col("size") - F.col("piece") * longest, F.lit(longest))))
+    order = ["cut", "piece", "h"]
+    first = materialise(top_k_per_group(pieces, ["lang"], [*order, "size"], most, "place"), "language-examples")
+    share = max(LEAST_LEARNED, characters // max(1, first.select("lang").distinct().count()))
+    before = F.sum("size").over(Window.partitionBy("lang").orderBy("place")) - F.col("size")
+    # Some more than the share, because only letters count.
+    chosen = first.withColumn("before", before).where(F.col("before") < 2 * share).drop("size", "before")
+    texts = (rows.join(chosen, ["lang", "h"]).where((F.length("text") > longest) == F.col("cut"))
+             .withColumn("text", F.substring("text", F.col("piece") * longest + 1, F.lit(longest)))
+             .orderBy("lang", "place", "text"))
+    examples: dict[str, str] = {}
+    for row in texts.toLocalIterator():
+        if len(examples.setdefault(row.lang, "")) < share:
+            examples[row.lang] += letters_only(row.text) + " "
     return examples
 
 

@@ -90,7 +90,9 @@ def score_addresses(labelled: DataFrame) -> DataFrame:
 
     One labelled address in FOLDS, marked ``held_out``, is left out of the models.
     """
-    known = labelled.withColumn("held_out", F.pmod(F.xxhash64("address"), F.lit(FOLDS)) == 0)
+    # An address becomes one row per character; spread first, as Spark gathers small rows in few tasks.
+    tasks = int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    known = labelled.repartition(tasks, "address").withColumn("held_out", F.pmod(F.xxhash64("address"), F.lit(FOLDS)) == 0)
     strings = known.select("*", F.explode(character_strings(F.col("address"))).alias("string"))
     learned = lambda verdict: F.count_if(~F.col("held_out") & (F.col("verdict") == verdict)).cast("double")
     counts = strings.groupBy("string").agg(learned("allow").alias("accepted"), learned("block").alias("rejected"))
