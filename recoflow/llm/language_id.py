@@ -31,6 +31,7 @@ LEAST_LEARNED = 4_000          # for each language; 1,000 characters take about
 LONGEST_EXAMPLE = 8_000        # more of one labelled document would crowd out the variety of the rest
 ALPHABET = 96                  # codes with a column in the dense tables
 SEGMENT = 512
+LAID_OUT_CHARACTERS = 2_000_000  # of the texts that are parsed together
 PHRASE_END = np.int32(-2 ** 31)
 STATE = np.int32(2 ** 31 - 1)
 LETTER = regex.compile(r"\p{L}")
@@ -205,7 +206,8 @@ def identify_languages(docs: DataFrame, examples: dict[str, str], text_col: str
         for texts in batches:
             found = pd.DataFrame({"lang_pred": UNDETERMINED, "score": 0.0}, index=texts.index)
             known = [i for i, t in enumerate(texts) if t and parser and LETTER.search(t)]
-            for part in (known[i:i + 2000] for i in range(0, len(known), 2000)):
+            laid_out = np.cumsum([len(texts.iloc[i]) + SEGMENT for i in known]) // LAID_OUT_CHARACTERS
+            for part in np.split(known, np.flatnonzero(np.diff(laid_out)) + 1) if known else []:
                 counts = parser.phrases([letters_only(texts.iloc[i]) for i in part])
                 ranked = np.sort(counts, axis=1)
                 lead = 1 - ranked[:, 0] / ranked[:, 1] if counts.shape[1] > 1 else np.ones(len(part))

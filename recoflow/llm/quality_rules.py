@@ -21,6 +21,7 @@ MIN_WORDS = 50
 MAX_REPEATED_SHARE = 0.5
 MIN_PROBABILITY = 0.5
 SAMPLE_PER_LABEL = 2_000
+SAMPLE_BYTES = 128 << 20
 SLOTS = 1 << 15                 # per feature family: words, then character 4-grams
 SYMBOLS = b"#*$%&|<>"
 
@@ -70,10 +71,12 @@ class NgramClassifier(NamedTuple):
         return float(1 / (1 + np.exp(-np.clip(self.slope * raw + self.shift, -30, 30))))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> list[tuple[bytes, int, int]]:
+def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int,
+                    most_bytes: int = SAMPLE_BYTES) -> list[tuple[bytes, int, int]]:
     """Up to ``per_label`` labelled texts of each label, with the label and its number of rows.
 
-    The ids are chosen by hash before any text is read, so only chosen texts reach the driver.
+    The ids are chosen by hash before any text is read, so only chosen texts reach the driver. Once
+    they hold ``most_bytes``, the rest is left out.
     """
     known = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "quality")
     sizes = {r.quality: r["count"] for r in known.groupBy("quality").count().collect()}
@@ -84,7 +87,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> list[
     if chosen is None:
         return []
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"))
-    return [(utf8(r.text), r.quality, sizes[r.quality]) for r in texts.toLocalIterator()]
+    sample, held = [], 0
+    for row in texts.toLocalIterator():
+        sample.append((utf8(row.text), row.quality, sizes[row.quality]))
+        held += len(sample[-1][0])
+        if held >= most_bytes:
+            break
+    return sample
 
 
 def _logistic(z: np.ndarray) -> np.ndarray:

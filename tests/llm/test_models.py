@@ -45,8 +45,8 @@ def test_languages_of_unseen_documents(spark, folder):
     assert sum(r.lang == r.lang_pred for r in rows) > 0.97 * len(rows) > 100
 
 
-def test_url_models_agree_with_rules_on_unseen_addresses(spark, folder):
-    pages = spark.read.parquet(f"{folder}/pages.parquet").select("url")
+def test_url_models_agree_with_rules_on_unseen_addresses(spark):
+    pages = spark.read.parquet(os.path.join(data_root(), "sf0.1", "pages.parquet")).select("url")
     unseen = F.pmod(F.xxhash64(F.concat("host", "path")), F.lit(url_filter.FOLDS)) == 0
     rows = url_filter.filter_urls(pages, queries.URL_RULES).where(F.col("rule").isNotNull() & unseen).collect()
     assert len(rows) > 20 and ranked_right([r.score for r in rows], [int(r.verdict == "allow") for r in rows]) > 0.9
