@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from recoflow.session import session_setting
+
 INTEGRAL_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
@@ -52,13 +54,5 @@ def with_supplemental(df: DataFrame, column: str = "supplemental") -> DataFrame:
     An object that repeats a key is complete all the same, and the last value counts. Spark reads
     the setting for that while it analyses the plan, so the session keeps its own.
     """
-    conf = df.sparkSession.conf
-    before = conf.get(REPEATED_KEYS, None)
-    conf.set(REPEATED_KEYS, "true")
-    try:
+    with session_setting(df.sparkSession, REPEATED_KEYS, "true"):
         return df.withColumns(parse_supplemental(column))
-    finally:
-        if before is None:
-            conf.unset(REPEATED_KEYS)
-        else:
-            conf.set(REPEATED_KEYS, before)

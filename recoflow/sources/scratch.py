@@ -6,12 +6,9 @@ everything before them, and Spark plans later joins from the real size of the fi
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 
-from recoflow.session import scratch_path
+from recoflow.session import scratch_path, session_setting
 
 
 def _file_system(spark: SparkSession, path: str):
@@ -29,16 +26,8 @@ def temporary_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-@contextmanager
-def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
-    """Have Spark delete the shuffle files of the queries run meanwhile as soon as each one ends."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting, "false")
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+# Has Spark delete the shuffle files of a query as soon as it ends.
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class ScratchTable:
@@ -47,7 +36,7 @@ class ScratchTable:
     def __init__(self, df: DataFrame, purpose: str):
         self._spark = df.sparkSession
         self.path = temporary_folder(self._spark, purpose)
-        with shuffles_dropped(self._spark):
+        with session_setting(self._spark, DROP_SHUFFLES, "true"):
             df.write.mode("append").parquet(self.path)
         self.rows = self._spark.read.schema(df.schema).parquet(self.path)
 

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from recoflow.session import SESSION_DEFAULTS, session_setting
+
 # A delivery may be dated long before the newest file (backfills, copies that keep their time or
 # have none and count as 1970). Spark skips files older than this and remembers the names of all
 # younger ones, so it lies beyond any file date.
 MAX_FILE_AGE = "36500d"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def file_stream(spark: SparkSession, folder: str, pattern: str | None = None, schema: StructType | None = None,
@@ -36,10 +39,15 @@ def file_stream(spark: SparkSession, folder: str, pattern: str | None = None, sc
 
 def run(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None,
         wait: bool = True) -> StreamingQuery:
-    """Start ``writer`` with its checkpoint; by default process what is there and stop."""
-    query = (writer.option("checkpointLocation", checkpoint)
-             .trigger(**(trigger or {"availableNow": True}))
-             .start())
+    """Start ``writer`` with its checkpoint; by default process what is there and stop.
+
+    State goes to RocksDB, off the heap, whatever store the session names. Spark reads the setting when
+    a query starts, so the session keeps its own.
+    """
+    with session_setting(SparkSession.active(), STATE_STORE, SESSION_DEFAULTS[STATE_STORE]):
+        query = (writer.option("checkpointLocation", checkpoint)
+                 .trigger(**(trigger or {"availableNow": True}))
+                 .start())
     if wait:
         query.awaitTermination()
     return query

@@ -25,6 +25,8 @@ from recoflow.sources.tables import POCS_COLUMNS, RECOMMENDATION_COLUMNS, RECOMM
 from recoflow.streaming.files import file_stream, layout, run
 
 BATCH = "_batch"
+# Tables with a row per outlet, product or hour: a batch touches most buckets, so a few large ones do.
+MASTER_BUCKETS = 8
 
 
 def _latest_batch_wins(df: DataFrame, batch_id: int) -> DataFrame:
@@ -73,7 +75,7 @@ def stream_hourly_scoring_volume(spark: SparkSession, folder: str, work_dir: str
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert_keyed_table(batch.sparkSession, _latest_batch_wins(batch, batch_id), paths["table"],
-                           ["hour_start", "model_label"], [F.col(BATCH).desc()])
+                           ["hour_start", "model_label"], [F.col(BATCH).desc()], MASTER_BUCKETS)
 
     run(counts.writeStream.outputMode("update").foreachBatch(merge), paths["checkpoint"], trigger)
     return read_keyed_table(spark, paths["table"]).select("hour_start", "model_label", "rows", "rated_rows")
@@ -110,7 +112,7 @@ def stream_pocs_current(spark: SparkSession, folder: str, work_dir: str, pattern
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert_keyed_table(batch.sparkSession, batch.select(*POCS_COLUMNS), paths["table"], ["poc_code"],
-                           latest_poc_order())
+                           latest_poc_order(), MASTER_BUCKETS)
 
     run(rows.writeStream.foreachBatch(merge), paths["checkpoint"], trigger)
     return read_keyed_table(spark, paths["table"]).select(*POCS_COLUMNS)
@@ -139,8 +141,7 @@ def stream_dedup_recommendations(spark: SparkSession, folder: str, work_dir: str
                                  trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Only the first copy of each distinct row is appended, however late a repeat arrives.
 
-    The deduplication state holds every distinct row seen (use the RocksDB state store for
-    large histories). The rating is compared through a copy where -0.0 equals 0.0, as in the
+    The deduplication state holds every distinct row seen, on disk. The rating is compared through a copy where -0.0 equals 0.0, as in the
     batch job, and the first copy's value is kept.
     """
     paths = layout(work_dir)
@@ -184,9 +185,10 @@ def stream_duplicate_products(spark: SparkSession, folder: str, work_dir: str, p
                 joined = batch.withColumn("_before", F.lit(None).cast("long"))
             reached = (joined.where((F.col("count") >= 2) & (F.coalesce(F.col("_before"), F.lit(0)) < 2))
                        .select("pid", "count", F.lit(batch_id).cast("long").alias("alert_batch")))
-            upsert_keyed_table(session, reached, paths["table_2"], ["pid"], [F.col("alert_batch").asc()])
+            upsert_keyed_table(session, reached, paths["table_2"], ["pid"], [F.col("alert_batch").asc()],
+                               MASTER_BUCKETS)
             upsert_keyed_table(session, _latest_batch_wins(batch, batch_id), paths["table"], ["pid"],
-                               [F.col(BATCH).desc()])
+                               [F.col(BATCH).desc()], MASTER_BUCKETS)
         finally:
             batch.unpersist()
 
