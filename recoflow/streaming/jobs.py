@@ -38,8 +38,8 @@ def stream_recommendation_freshness(spark: SparkSession, folder: str, work_dir:
                                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Running rows and distinct outlets per update day.
 
-    The (day, outlet) table is partitioned by day, so a batch rewrites only its days. The stream keeps rows per (day, outlet) in its state (distinct counts are not streamable,
-    but this pair table is) and upserts each micro-batch's updated pairs into a keyed table;
+    The (day, outlet) table is partitioned by day, so a batch rewrites only its days. The stream
+    keeps rows per (day, outlet) in its state (distinct counts are not streamable, but this pair table is) and upserts each micro-batch's updated pairs into a keyed table;
     a replayed batch carries the same totals, so the upsert is idempotent. The per-day report
     is a small aggregate over that table, and late rows simply update their own day.
     """
@@ -232,14 +232,15 @@ def curated_recommendations(spark: SparkSession, work_dir: str) -> DataFrame:
 
 
 def stream_late_rows(spark: SparkSession, folder: str, work_dir: str, pattern: str | None = None,
-                     trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                     trigger: dict | None = None, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Rows arriving after their update day was already published.
 
-    A day counts as published once a micro-batch has brought rows of a later day, so a day split
-    over two deliveries has no late rows. A row of a published day is reported with the batch it
-    arrived in and the batch that published its day. Late rows are written to a table partitioned
-    by arrival batch with dynamic overwrite, and each latest day is stored with the first batch
-    that reached it, so replays change nothing.
+    Every file is a micro-batch of its own, so what is late doesn't depend on how many wait. A day
+    counts as published once a micro-batch has brought rows of a later day, so a day split over two
+    deliveries has no late rows. A row of a published day is reported with the batch it arrived in
+    and the batch that published its day. Late rows are written to a table partitioned by arrival
+    batch with dynamic overwrite, and each latest day is stored with the first batch that reached
+    it, so replays change nothing.
     """
     paths = layout(work_dir)
     rows = (file_stream(spark, folder, pattern, max_files_per_trigger=max_files_per_trigger)
