@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from recoflow.llm.text import ascii_lower, row_key
+from recoflow.llm.text import ascii_lower, row_key, unused_name
 from recoflow.sources.scratch import materialise
 
 WINDOW_WORDS = 13
@@ -112,16 +112,17 @@ def mark_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
             w["start"], F.lit(length).alias("length"), w["print"],
             F.array_join(F.slice("words", w["start"], length), " ").alias("window")))).alias("w")).select("_key", "w.*")
         spans = some if spans is None else spans.union(some)
+    key = unused_name(docs, "_key")
     plain = (docs.drop("n_words", "n_hit", "items", "contaminated")
-             .withColumns({"_key": row_key(id_col, text_col),
+             .withColumns({key: row_key(id_col, text_col),
                            "n_words": F.size(split_words(F.col(text_col))).cast("long")}))
     none = F.array().cast("array<string>")
     if spans is None:
-        return plain.drop("_key").withColumns({"n_hit": F.lit(0).cast("long"), "items": none, "contaminated": F.lit(False)})
+        return plain.drop(key).withColumns({"n_hit": F.lit(0).cast("long"), "items": none, "contaminated": F.lit(False)})
     hits = (spans.join(windows, ["length", "print", "window"]).groupBy("_key")
             .agg(F.collect_set(F.struct("start", "length")).alias("spans"), F.collect_set("items").alias("items"))
-            .select("_key", covered_words(F.col("spans")).alias("n_hit"),
+            .select(F.col("_key").alias(key), covered_words(F.col("spans")).alias("n_hit"),
                     F.array_sort(F.array_distinct(F.flatten("items"))).alias("items")))
-    marked = plain.join(hits, "_key", "left").drop("_key").withColumns({
+    marked = plain.join(hits, key, "left").drop(key).withColumns({
         "n_hit": F.coalesce("n_hit", F.lit(0)).cast("long"), "items": F.coalesce("items", none)})
     return marked.withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") >= min_share * F.col("n_words")))

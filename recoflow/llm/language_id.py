@@ -22,6 +22,7 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame, Window, functions as F
 
+from recoflow.llm.text import columns_except, unused_name
 from recoflow.operators.ranking import top_k_per_group
 from recoflow.sources.scratch import materialise
 
@@ -215,6 +216,6 @@ def identify_languages(docs: DataFrame, examples: dict[str, str], text_col: str
                 found.iloc[part, 1] = lead
             yield found
 
-    plain = docs.drop("lang_pred", "score")
-    return (plain.withColumn("_language", identify(F.col(text_col).cast("string")))
-            .select(*[plain[c] for c in plain.columns], "_language.lang_pred", "_language.score"))
+    language = unused_name(docs, "_language")
+    return (docs.withColumn(language, identify(F.col(text_col).cast("string")))
+            .select(*columns_except(docs, "lang_pred", "score"), f"{language}.*"))

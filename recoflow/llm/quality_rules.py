@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from recoflow.llm.text import repeated_line_count, repeated_word_count, utf8, word_numbers
+from recoflow.llm.text import columns_except, repeated_line_count, repeated_word_count, unused_name, utf8, word_numbers
 
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 0.5
@@ -174,6 +174,6 @@ def apply_quality_rules(docs: DataFrame, classifier: NgramClassifier | None, tex
                 rows.append((*counts, counts.failed, good, not counts.failed and good >= min_probability))
             yield pd.DataFrame(rows, columns=list(COLUMNS))
 
-    plain = docs.drop(*COLUMNS)
-    return (plain.withColumn("_judged", judge(F.col(text_col).cast("string")))
-            .select(*[plain[c] for c in plain.columns], "_judged.*"))
+    judged = unused_name(docs, "_judged")
+    return (docs.withColumn(judged, judge(F.col(text_col).cast("string")))
+            .select(*columns_except(docs, *COLUMNS), f"{judged}.*"))

@@ -23,7 +23,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
-from recoflow.llm.text import utf8
+from recoflow.llm.text import unused_name, utf8
 from recoflow.sources.scratch import materialise
 
 STRING_BYTES = 50
@@ -169,11 +169,12 @@ def mark_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     removed = (judged.where("whole").select("id", "body", "start", "strings").union(single).groupBy("id", "body")
                .agg(merged_spans(F.array_sort(F.collect_set(F.struct(
                    "start", (F.col("start") + F.col("strings") + length - 1).alias("end"))))).alias("repeated")))
+    own_id, own_body = unused_name(docs, "_id"), unused_name(docs, "_body")
     keyed = docs.drop("repeated").withColumns({
-        "_id": F.coalesce(F.col(id_col).cast("long"), F.lit(SMALLEST_ID)),
-        "_body": F.xxhash64(F.coalesce(F.col(text_col).cast("string"), F.lit("")))})
-    return (keyed.join(removed.withColumnsRenamed({"id": "_id", "body": "_body"}), ["_id", "_body"], "left")
-            .drop("_id", "_body").withColumn("repeated", F.coalesce("repeated", F.array().cast(SPANS))))
+        own_id: F.coalesce(F.col(id_col).cast("long"), F.lit(SMALLEST_ID)),
+        own_body: F.xxhash64(F.coalesce(F.col(text_col).cast("string"), F.lit("")))})
+    return (keyed.join(removed.withColumnsRenamed({"id": own_id, "body": own_body}), [own_id, own_body], "left")
+            .drop(own_id, own_body).withColumn("repeated", F.coalesce("repeated", F.array().cast(SPANS))))
 
 
 @F.pandas_udf(T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])))

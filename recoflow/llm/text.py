@@ -67,3 +67,8 @@ def unused_name(docs: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def columns_except(docs: DataFrame, *names: str) -> list[Column]:
+    """All columns of ``docs`` but those named; dots and blanks in a name are no problem."""
+    return [F.col(f"`{c.replace('`', '``')}`") for c in docs.columns if c.lower() not in names]

@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from recoflow.llm.text import ascii_lower
+from recoflow.llm.text import ascii_lower, columns_except, unused_name
 from recoflow.sources.scratch import materialise
 
 ORDER = 4                   # characters of the longest string counted: three of context, one predicted
@@ -123,15 +123,15 @@ def filter_urls(pages: DataFrame, rules: list[Rule], url_col: str = "url") -> Da
     like any other; repeated rows are judged alike. Columns of ``pages`` named like a new column
     are replaced.
     """
-    host, path = url_host(F.col(url_col).cast("string")), url_path(F.col(url_col).cast("string"))
-    plain = pages.withColumns({"_host": host, "_path": path}).withColumns({
-        "_address": F.concat("_host", "_path"), "_decided": longest_rule(rules, F.col("_host"), F.col("_path"))})
-    addresses = plain.groupBy(F.col("_address").alias("address")).agg(F.max("_decided.verdict").alias("verdict"))
+    host, path, address, decided = (unused_name(pages, c) for c in ("_host", "_path", "_address", "_decided"))
+    url = F.col(url_col).cast("string")
+    plain = pages.withColumns({host: url_host(url), path: url_path(url)}).withColumns({
+        address: F.concat(host, path), decided: longest_rule(rules, F.col(host), F.col(path))})
+    addresses = plain.groupBy(F.col(address).alias("address")).agg(F.max(f"{decided}.verdict").alias("verdict"))
     scores = materialise(score_addresses(addresses), "url-scores")
-    threshold = calibrated_threshold(scores)
-    judged = F.lit("allow") if threshold is None else F.when(F.col("_score") >= threshold, "allow").otherwise("block")
-    kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict", "score")]
-    scored = plain.join(scores.select(F.col("address").alias("_address"), F.col("score").alias("_score")), "_address")
-    return scored.select(*kept, F.col("_host").alias("host"), F.col("_path").alias("path"),
-                         F.col("_decided.rule").alias("rule"),
-                         F.coalesce("_decided.verdict", judged).alias("verdict"), F.col("_score").alias("score"))
+    threshold, score = calibrated_threshold(scores), unused_name(pages, "_score")
+    judged = F.lit("allow") if threshold is None else F.when(F.col(score) >= threshold, "allow").otherwise("block")
+    scored = plain.join(scores.select(F.col("address").alias(address), F.col("score").alias(score)), address)
+    return scored.select(*columns_except(pages, "host", "path", "rule", "verdict", "score"),
+                         F.col(host).alias("host"), F.col(path).alias("path"), F.col(f"{decided}.rule").alias("rule"),
+                         F.coalesce(f"{decided}.verdict", judged).alias("verdict"), F.col(score).alias("score"))
