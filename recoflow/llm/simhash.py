@@ -7,7 +7,8 @@ d + 1. Correlated bits share a part, and the t_i are chosen by dynamic programmi
 estimated number of probes and candidates is smallest. Each fingerprint then looks up all values
 within t_i bits of its own part i, and every candidate's full distance is checked in the join.
 
-Equal fingerprints are searched once, so thousands of copies cost no more than one document.
+Equal fingerprints are searched once, so thousands of copies cost no more than one document. Rows
+with a common fingerprint learn their group where they are and never meet in one task.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ MAX_DISTANCE = 4
 HASH_SEED = 42
 PART_COUNTS = (2, 3, 4, 5)
 CANDIDATE_COST = 0.2        # of checking a candidate, relative to one probe
+COMMON_SHARE = 1_000        # a fingerprint of more than one row in this many is common
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -156,17 +158,23 @@ def group_keys(docs: DataFrame, id_col: str, text_col: str, shingle_words: int,
 
     marked = materialise(docs.select(row_key(id_col, text_col).alias("_key"),
                                      fingerprints(F.col(text_col).cast("string")).alias("fingerprint")), "simhash")
-    distinct = materialise(marked.groupBy("fingerprint").agg(F.min("_key.id").alias("first")), "simhash-distinct")
+    distinct = materialise(marked.groupBy("fingerprint").agg(
+        F.min("_key.id").alias("first"), F.count(F.lit(1)).alias("n")), "simhash-distinct")
     linked = connected_components(close_pairs(distinct.select("fingerprint"), max_distance), "a", "b")
     # Only linked fingerprints need their group's smallest id looked up.
     members = linked.join(distinct, F.col("node") == F.col("fingerprint"))
     smallest = members.groupBy("component").agg(F.min("first").alias("smallest"))
     groups = members.select("fingerprint", "component").join(smallest, "component")
-    named = (distinct.join(groups, "fingerprint", "left")
-             .select("fingerprint", F.coalesce("component", "fingerprint").alias("group"),
-                     F.when(F.col("component").isNull(), F.col("first")).otherwise(F.col("smallest")).alias("component")))
+    named = materialise(distinct.join(groups, "fingerprint", "left").select(
+        "fingerprint", "n", F.coalesce("component", "fingerprint").alias("group"),
+        F.when(F.col("component").isNull(), F.col("first")).otherwise(F.col("smallest")).alias("component")),
+        "simhash-groups")
     rows = marked.groupBy("_key", "fingerprint").agg(F.count(F.lit(1)).alias("copies"))
-    return rows.join(named, "fingerprint")
+    # At most COMMON_SHARE fingerprints can be common, so these may be broadcast.
+    is_common = F.col("n") > marked.count() / COMMON_SHARE
+    common, others = F.broadcast(named.where(is_common).drop("n")), named.where(~is_common).drop("n")
+    spread = rows.join(common.select("fingerprint"), "fingerprint", "left_anti").join(others, "fingerprint")
+    return rows.join(common, "fingerprint").unionByName(spread)
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

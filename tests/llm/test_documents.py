@@ -2,10 +2,12 @@
 
 import os
 import random
+import re
 
 import pytest
+import xxhash
 
-from recoflow.llm import language_id
+from recoflow.llm import language_id, simhash
 from recoflow.llm.decontamination import mark_contaminated
 from recoflow.llm.language_id import CrossParser, identify_languages, labelled_examples
 from recoflow.llm.packing import END_OF_DOCUMENT, WordTokens, pack_documents
@@ -44,6 +46,13 @@ def test_contamination_needs_a_whole_window(spark):
     assert mark_contaminated(docs.limit(0), items).count() == 0
 
 
+def plain_fingerprint(text):
+    words = re.findall(r"[^\x20\x09-\x0D]+", "".join(c.lower() if c.isascii() else c for c in text or ""))
+    shingles = [" ".join(words[i:i + 4]) for i in range(max(1, len(words) - 3))] if words else []
+    hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+
 def test_near_duplicates_keep_one_row_per_group(spark):
     long = " ".join(f"w{i * i % 997}" for i in range(400))
     docs = table(spark, long, long + " tail", "quite another text with words of its own", None, "", long,
@@ -57,6 +66,26 @@ def test_near_duplicates_keep_one_row_per_group(spark):
     assert drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("common_share", [1, 20, 1000])  # no, some and all fingerprints are common
+def test_near_duplicates_equal_comparing_all_pairs(spark, monkeypatch, common_share):
+    monkeypatch.setattr(simhash, "COMMON_SHARE", common_share)
+    chance = random.Random(5)
+    texts = [None, "", " \n", "one", "one two three", *["the same text in many documents"] * 20]
+    for _ in range(12):
+        words = [f"w{chance.randrange(500)}" for _ in range(300)]
+        texts += [" ".join(words[:n] + ["x"] * (n < 300) + words[n:]) for n in (300, 10, 150, 290)]
+    prints = {i: plain_fingerprint(t) for i, t in enumerate(texts)}
+    component = {i: i for i in prints}
+    while True:
+        linked = {i: min(component[j] for j in prints if (prints[i] ^ prints[j]).bit_count() <= 4) for i in prints}
+        if linked == component:
+            break
+        component = linked
+    grouped = near_duplicate_groups(table(spark, *texts))
+    assert {i: f % 2 ** 64 for i, f in by_id(grouped, "fingerprint").items()} == prints
+    assert by_id(grouped, "component") == component and 15 < len(set(component.values())) < len(texts) - 25
+
+
 @pytest.mark.parametrize("distance", [0, 2, 4, 6])
 def test_thresholds_leave_no_pair_out(distance):
     import numpy as np
