@@ -3,13 +3,19 @@
 import os
 import random
 import re
+import zlib
+from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from recoflow.llm import queries, quality_rules, url_filter
 from recoflow.llm.decontamination import mark_contaminated
+from recoflow.llm.language_id import SEGMENT, CrossParser
+from recoflow.llm.packing import END_OF_DOCUMENT, pack_documents
 from recoflow.llm.secret_scan import find_secrets
+from recoflow.llm.text import word_numbers
 from tests.conftest import data_root
 
 
@@ -99,3 +105,51 @@ def test_contaminated_words_equal_a_plain_search(spark):
                     hit.update(range(at, at + size))
                     found.add(item)
         assert (marked[i].n_words, marked[i].n_hit, sorted(marked[i]["items"])) == (len(words), len(hit), sorted(found)), i
+
+
+def phrase_count(text, example):
+    """Each phrase is the longest string from its start on that the example holds."""
+    count, phrase = 1, ""
+    for character in text:
+        phrase += character
+        if phrase not in example:
+            count, phrase = count + 1, character if character in example else ""
+    return count
+
+
+def test_phrase_counts_equal_plain_parsing():
+    chance = random.Random(7)
+    examples = {lang: "".join(chance.choices(letters, k=400)) for lang, letters in
+                {"one": "aaabcd ", "two": "abbbce ", "three": "xyzéü "}.items()}
+    texts = ["", "a", "?", *["".join(chance.choices("abcdexyzéü ?", k=chance.randrange(1, 1_500))) for _ in range(40)]]
+    expected = [[sum(phrase_count(text[at:at + SEGMENT], examples[lang]) for at in range(0, max(1, len(text)), SEGMENT))
+                 * np.log2(400) / max(1, len(text)) for lang in sorted(examples)] for text in texts]
+    assert np.allclose(CrossParser(examples).phrases(texts), expected)
+
+
+def test_rule_counts_equal_plain_counting():
+    chance = random.Random(8)
+    for _ in range(500):
+        text = "".join(chance.choices(["a", "b ", "é", "中 ", "\n", "# ", "\t", "a b a b ", "\x0b", "\u00a0", "&|"],
+                                      k=chance.randrange(60)))
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
+        often = Counter(windows)
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        expected = (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)),
+                    len({i + k for i, w in enumerate(windows) if often[w] > 1 for k in range(3)}))
+        numbers, _ = word_numbers(text.encode().split())
+        assert quality_rules.rule_counts(text.encode(), numbers) == expected, repr(text)
+
+
+def test_pieces_hold_the_tokenizers_ids(spark):
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = [None, "", "Straße 中文 🙂", *[" ".join(f"word{i * j % 991}" for j in range(i * 97)) for i in range(40)]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    ids = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, END_OF_DOCUMENT] for text in texts]
+    pieces = pack_documents(docs).collect()
+    for p in pieces:
+        part = np.array(ids[p.doc_id][p.start:p.start + p.length], dtype="<u4")
+        assert (len(part), zlib.crc32(part.tobytes()), len(ids[p.doc_id])) == (p.length, p.ids_crc32, p.doc_tokens)
+    assert sum(p.length for p in pieces) == sum(map(len, ids)) and len(pieces) > len(texts)
