@@ -19,7 +19,7 @@ from recoflow.operators.ranking import first_per_group
 from recoflow.plans import core
 from recoflow.plans.outlets import latest_poc_order
 from recoflow.plans.quality import quarantine_reason
-from recoflow.sources.keyed import path_exists, read_keyed_table, upsert_keyed_table
+from recoflow.sources.keyed import holds_table, path_exists, read_keyed_table, upsert_keyed_table
 from recoflow.sources.sinks import overwrite_partitions
 from recoflow.sources.tables import POCS_COLUMNS, RECOMMENDATION_COLUMNS, RECOMMENDATION_SCHEMA
 from recoflow.streaming.files import file_stream, layout, run
@@ -177,7 +177,7 @@ def stream_duplicate_products(spark: SparkSession, folder: str, work_dir: str, p
         session = batch.sparkSession
         batch = batch.persist()
         try:
-            if path_exists(session, paths["table"]):
+            if holds_table(session, paths["table"]):
                 stored = read_keyed_table(session, paths["table"]).select(
                     F.col("pid").alias("_pid"), F.col("count").alias("_before"))
                 joined = batch.join(stored, batch.pid.eqNullSafe(stored._pid), "left")
@@ -248,7 +248,7 @@ def stream_late_rows(spark: SparkSession, folder: str, work_dir: str, pattern: s
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        if path_exists(session, paths["state_table"]):
+        if holds_table(session, paths["state_table"]):  # not before a file with rows has arrived
             reached = (read_keyed_table(session, paths["state_table"])
                        .where(F.col("published_batch") < batch_id).withColumnRenamed("LAST_UPDATE", "later_day"))
             # Both sides hold one row per calendar day at most.

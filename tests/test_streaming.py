@@ -82,6 +82,20 @@ def test_late_rows_are_reported_with_their_batches(spark, workdir):
     assert late == [(1, 11, 1, 2), (2, 14, 1, 2)]
 
 
+def test_deliveries_may_begin_with_an_empty_file(spark, workdir):
+    folder = os.path.join(workdir, "in")
+    for i, rows in enumerate([[], [rec(1, 10, 0.5, 2)], [rec(2, 11, 0.4, 1)]]):
+        os.utime(write_file(folder, f"recs-{i}.parquet", rows, RECOMMENDATION_ARROW), (i, i))
+    late = streams.stream_late_rows(spark, folder, os.path.join(workdir, "late"), PATTERN)
+    assert [(r.poc_code, r.published_batch, r.arrival_batch) for r in late.collect()] == [(2, 1, 2)]
+    for i, n in enumerate([0, 2]):
+        slim = [(7, "s", "b", "c", 1, True, None)] * n
+        os.utime(write_file(folder, f"slim-{i}.parquet", slim, SLIM_ARROW), (i, i))
+    repeated = streams.stream_duplicate_products(spark, folder, os.path.join(workdir, "slim"), "slim-*.parquet",
+                                                 max_files_per_trigger=1)
+    assert [tuple(r) for r in repeated.collect()] == [(7, 2)]
+
+
 def test_quarantine_stream_splits_every_row_once(spark, workdir):
     folder, work, quarantined = _deliver_and_run(spark, workdir, streams.stream_recommendation_quarantine)
     expected = quality.recommendation_quarantine(_all_rows(spark, folder))
