@@ -6,8 +6,10 @@ frequent phrases of one length are broadcast as a double-array trie; numpy advan
 all text positions through it at once, one word per step, and counts the pairs of neighbouring
 accepting states. Partial counts of all tasks are summed by Spark.
 
-A trie holds a bounded number of bytes. If there are more frequent phrases, they are dealt to several
-shares by hash, and the texts are read once for every pair of shares, so counts stay exact.
+A trie holds a bounded number of bytes. If there are more frequent phrases, a bit filter of bounded size
+tells which places may hold one, and what lies there is counted by its spelling. The filter may let
+rare phrases through, but their counts are exact too, so they go afterwards. Either way the texts are
+read once for each length, however many phrases are frequent.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
 from recoflow.llm.text import LOWER_BYTES, utf8
@@ -29,6 +33,7 @@ MAX_WORDS = 5
 MIN_COUNT = 100
 ABSORBED_PERCENT = 100          # of a phrase's occurrences that lie in one longer phrase
 TRIE_BYTES = 32 << 20
+FILTER_BITS = 28                # as a power of two: 32 MB
 COUNTED_WORDS = 1 << 18         # different words counted in memory before they are passed on
 TEXT_BYTES = 2 << 20            # text whose states advance together
 NO_LANGUAGE = "und"
@@ -91,7 +96,7 @@ class Trie(NamedTuple):
     check: np.ndarray
     number: np.ndarray
     phrases: list[tuple[str, bytes]]
-    opens: np.ndarray            # whether a phrase may be the first part of a longer one in this pass
+    opens: np.ndarray            # whether a phrase may be the first part of a longer one
     closes: np.ndarray           # the same for the second part
 
 
@@ -174,6 +179,71 @@ def count_longer(texts: DataFrame, trie: Trie, min_count: int) -> DataFrame:
             .select("lang", F.col("phrase").cast("string").alias("phrase"), "f"))
 
 
+def number_words(words: list[bytes]) -> tuple[np.ndarray, pa.Array]:
+    """The number of every word among the different ones, and these."""
+    encoded = pa.array(words, pa.binary()).dictionary_encode()
+    return encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
+
+
+def filter_slots(lang: str, numbers: np.ndarray, words: pa.Array, length: int, bits: int) -> np.ndarray:
+    """For every place the slot, below 2 ** ``bits``, of the ``length`` words that start there."""
+    hashes = pd.util.hash_array(np.array([lang.encode(), *words.to_pylist()], dtype=object), categorize=False)
+    places = max(0, len(numbers) - length + 1)
+    slots = np.full(places, hashes[0])
+    for step in range(length):
+        slots = (slots ^ hashes[1:][numbers[step:step + places]]) * np.uint64(0x9E3779B97F4A7C15)
+    return (slots >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def build_filter(phrases: DataFrame, length: int) -> np.ndarray:
+    """One bit for each slot, set if a phrase of ``length`` words falls into it."""
+    bits = min(FILTER_BITS, max(15, (16 * phrases.count()).bit_length()))
+
+    def slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for lang, group in batch.groupby("lang"):
+                words = number_words(b" ".join(map(bytes, group["phrase"])).split(b" "))
+                yield pd.DataFrame({"slot": filter_slots(lang, *words, length, bits)[::length] + 1})
+
+    parts = (phrases.select("lang", F.col("phrase").cast("binary").alias("phrase")).mapInPandas(slots, "slot long")
+             .groupBy(F.bitmap_bucket_number("slot").alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")))
+    found = np.zeros((1 << bits - 15, 4096), dtype=np.uint8)
+    for part, held in parts.toLocalIterator():
+        found[part - 1] = np.frombuffer(held, dtype=np.uint8)
+    return found.reshape(-1)
+
+
+def count_spelled(texts: DataFrame, shorter: DataFrame, length: int, min_count: int) -> DataFrame:
+    """The same phrases of ``length`` words as by a trie of the ``shorter`` ones, however many these are."""
+    shared = texts.sparkSession.sparkContext.broadcast(build_filter(shorter, length - 1))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = shared.value
+        bits = 8 * len(held)
+        for lang, spelled in words_by_language(batch.to_pandas() for batch in batches):
+            numbers, words = number_words(spelled)
+            slots = filter_slots(lang, numbers, words, length - 1, bits.bit_length() - 1)
+            known = (held[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
+            both = known[:-1] & known[1:]
+            inside = numbers != words.index(b".").as_py()
+            for step in range(length):
+                both &= inside[step:step + len(both)]
+            places = np.flatnonzero(both)
+            phrase = numbers[places]
+            for step in range(1, length):
+                phrase = pd.factorize(phrase * len(words) + numbers[places + step])[0]
+            first = np.empty(phrase.max(initial=-1) + 1, dtype=np.int64)
+            first[phrase] = places
+            parts = [words.take(pa.array(numbers[first + step])) for step in range(length)]
+            yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(first), pa.string()),
+                                              "phrase": pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.binary())),
+                                              "f": np.bincount(phrase, minlength=len(first))})
+
+    return (texts.mapInArrow(count, "lang string, phrase binary, f long").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
+            .where(F.col("f") >= min_count).select("lang", F.col("phrase").cast("string").alias("phrase"), "f"))
+
+
 def frequent_phrases(texts: DataFrame, max_words: int, min_count: int) -> tuple[DataFrame, DataFrame]:
     """All phrases (lang, phrase, f, words) with at least ``min_count`` occurrences, and words per language."""
     words = materialise(count_words(texts), "words")
@@ -182,18 +252,14 @@ def frequent_phrases(texts: DataFrame, max_words: int, min_count: int) -> tuple[
     found = longest.withColumn("words", F.lit(1))
     for length in range(2, max_words + 1):
         space = longest.agg(F.sum(F.octet_length("phrase") + 64)).first()[0]
-        shares = -(-(space or 0) // TRIE_BYTES)
-        dealt = longest.select("lang", "phrase", F.pmod(F.xxhash64("lang", "phrase"), F.lit(max(1, shares))).alias("share"))
-        longer = None
-        for one in range(shares):
-            for two in range(shares):
-                rows = dealt.where(F.col("share").isin(one, two)).toLocalIterator()
-                trie = build_trie([(r.lang, r.phrase.encode(), r.share == one, r.share == two) for r in rows])
-                part = materialise(count_longer(texts, trie, min_count), "phrases")
-                longer = part if longer is None else longer.union(part)
-        if longer is None:
+        if not space:
             break
-        longest = longer
+        if space <= TRIE_BYTES:
+            trie = build_trie([(r.lang, r.phrase.encode(), True, True) for r in longest.toLocalIterator()])
+            longer = count_longer(texts, trie, min_count)
+        else:
+            longer = count_spelled(texts, longest, length, min_count)
+        longest = materialise(longer, "phrases")
         found = found.union(longest.withColumn("words", F.lit(length)))
     return found, totals
 

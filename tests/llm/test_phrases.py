@@ -48,7 +48,7 @@ def texts():
 
 @pytest.mark.parametrize("trie_bytes", [1 << 20, 4_000])
 def test_phrases_equal_a_full_count(spark, monkeypatch, trie_bytes):
-    monkeypatch.setattr(phrases, "TRIE_BYTES", trie_bytes)  # the small one needs several passes
+    monkeypatch.setattr(phrases, "TRIE_BYTES", trie_bytes)  # the small one is soon full
     monkeypatch.setattr(phrases, "TEXT_BYTES", 5_000)
     rows = texts()
     docs = spark.createDataFrame([(*row, 1, "kept") for row in rows], SCHEMA).repartition(3)
@@ -56,6 +56,17 @@ def test_phrases_equal_a_full_count(spark, monkeypatch, trie_bytes):
     assert {tuple(r) for r in got.select("lang", "rank", "phrase", "a", "l", "r", "n", "score").collect()} == every_phrase(rows, 25, 40)
 
 
+def test_texts_are_read_once_a_length_however_many_phrases(spark, monkeypatch):
+    reads = []
+    monkeypatch.setattr(phrases, "TRIE_BYTES", 500)
+    for name in ("count_longer", "count_spelled"):
+        count = getattr(phrases, name)
+        monkeypatch.setattr(phrases, name, lambda *args, count=count: reads.append(1) or count(*args))
+    docs = spark.createDataFrame([(*row, 1, "") for row in texts()], SCHEMA)
+    assert mine_phrases(docs, min_count=25).count() > 0
+    assert len(reads) == phrases.MAX_WORDS - 1
+
+
 def test_no_frequent_words_give_no_phrases(spark):
     docs = spark.createDataFrame([("en", "one two three", 1, "")], SCHEMA)
     assert mine_phrases(docs).count() == 0 and mine_phrases(docs.limit(0)).count() == 0
