@@ -20,7 +20,7 @@ from recoflow.plans import core
 from recoflow.plans.outlets import pocs_freshness
 from recoflow.sources.tables import RECOMMENDATION_COLUMNS, RECOMMENDATION_SCHEMA
 
-
+ROWS_PER_TASK = 250_000         # whole recommendation rows grouped at once
 
 def hpid_business_conflicts(hpid_info: DataFrame) -> DataFrame:
     """Every dimension row of product groups listed under two or more business values."""
@@ -253,6 +253,16 @@ def freshness_series_alerts(series: DataFrame) -> DataFrame:
                         F.date_format("check_date", "yyyy-MM-dd"), observed).alias("message"))
 
 
+def gather_copies(recs: DataFrame) -> DataFrame:
+    """The recommendation columns, copies of a row in the same task, and a bounded number of rows in each.
+
+    Grouping keeps whole rows in memory, so the number of tasks follows the number of rows. The rating
+    doesn't deal rows out, as 0.0 and -0.0 are copies.
+    """
+    tasks = recs.count() // ROWS_PER_TASK + 1
+    return recs.select(*RECOMMENDATION_COLUMNS).repartition(tasks, *[c for c in RECOMMENDATION_COLUMNS if c != "rating"])
+
+
 def recommendation_exact_duplicates(recs: DataFrame) -> DataFrame:
     """Each distinct recommendation row delivered two or more times, with its copies.
 
@@ -269,7 +279,7 @@ SELECT *, COUNT(*) AS copies FROM recommendations GROUP BY ALL HAVING COUNT(*) >
 
 def dedup_recommendations(recs: DataFrame) -> DataFrame:
     """One copy of each distinct recommendation row."""
-    return recs.select(*RECOMMENDATION_COLUMNS).distinct()
+    return gather_copies(recs).distinct()
 
 
 DEDUP_RECOMMENDATIONS_SQL = """

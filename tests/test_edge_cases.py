@@ -11,6 +11,7 @@ from recoflow import jobs, steps
 from recoflow.functions.supplemental import REPEATED_KEYS
 from recoflow.plans import business, core, outlets, quality
 from recoflow.sources.keyed import read_keyed_table
+from recoflow.sources.tables import RECOMMENDATION_SCHEMA
 from tests import edge_data as E
 
 SINCE = dt.date(2024, 1, 10)
@@ -148,3 +149,18 @@ def test_slim_products_without_an_id_stay_aside_over_several_loads(spark, workdi
         jobs.product_slim_current(spark, folder, output_path=f"{workdir}/current")
     aside = read_keyed_table(spark, f"{workdir}/current_null_pid")
     assert sorted(r.sku_name for r in aside.collect()) == ["x", "y", "z"]
+
+
+def test_copies_are_found_with_few_rows_in_each_task(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 50)
+    number, zero = F.col("id"), F.when(F.col("id") % 2 == 0, 0.0).otherwise(F.lit(-0.0))
+    made = {"poc_code": number % 400, "rating": zero, "LAST_UPDATE": F.lit(E.D(2024, 1, 30))}
+    rows = spark.range(1, 1202).select(*[made.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name)
+                                         for f in RECOMMENDATION_SCHEMA.fields])
+    rows.write.parquet(str(tmp_path / "recs"))
+    recs = spark.read.parquet(str(tmp_path / "recs"))
+    once = quality.dedup_recommendations(recs)
+    assert once.count() == 400
+    assert max(r["count"] for r in once.groupBy(F.spark_partition_id()).count().collect()) <= 50
+    copies = quality.recommendation_exact_duplicates(recs).groupBy("copies").count().collect()
+    assert sorted(map(tuple, copies)) == [(3, 399), (4, 1)]
