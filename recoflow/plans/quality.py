@@ -269,7 +269,7 @@ def recommendation_exact_duplicates(recs: DataFrame) -> DataFrame:
     Grouping on all 14 columns treats NULL as equal to NULL and NaN as equal to NaN; the
     hash over all columns spreads even a hot outlet's rows across tasks.
     """
-    return duplicate_keys(recs.select(*RECOMMENDATION_COLUMNS), RECOMMENDATION_COLUMNS, "copies")
+    return duplicate_keys(gather_copies(recs), RECOMMENDATION_COLUMNS, "copies")
 
 
 RECOMMENDATION_EXACT_DUPLICATES_SQL = """
