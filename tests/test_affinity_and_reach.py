@@ -72,6 +72,15 @@ def test_similar_outlets_are_exact_and_nearly_complete(spark, folder):
     assert len(got) == len(set(got)) and set(got) <= expected and len(got) >= 0.95 * len(expected) > 0
 
 
+def test_few_outlets_are_compared_that_are_not_similar(spark):
+    # Each outlet has 20 products of its own and 20 that all have: a similarity of 1/3, for which many share a band.
+    rows = spark.range(100).selectExpr("id AS poc_code", "explode(concat(sequence(0L, 19L), sequence(100 * id + 100, 100 * id + 119))) AS pid")
+    alike = rows.where("poc_code < 3").selectExpr("poc_code + 1000 AS poc_code", "pid")  # copies of three outlets
+    outlets = affinity.outlet_products(rows.unionByName(alike), 5)
+    pairs = {tuple(r) for r in affinity.likely_pairs(outlets, 0.4).select("poc_a", "poc_b").collect()}
+    assert pairs >= {(0, 1000), (1, 1001), (2, 1002)} and len(pairs) < 100  # of 5,253
+
+
 def test_reach_is_close_for_every_day_and_any_period(spark, folder, workdir):
     days = defaultdict(set)
     for kind, day, poc in rows_of(spark, folder, "type", "LAST_UPDATE", "poc_code"):
