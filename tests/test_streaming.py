@@ -13,6 +13,7 @@ from recoflow.plans import core, outlets, quality
 from recoflow.sources.incremental import (load_new_recommendation_files, processed_files,
                                           read_curated_recommendations)
 from recoflow.streaming import jobs as streams
+from recoflow.streaming.files import MOST_OPEN_FILES, OPEN_FILES, file_stream, run
 from tests.conftest import same_rows
 from tests.stream_files import POCS_ARROW, RECOMMENDATION_ARROW, SLIM_ARROW, rec, write_file
 
@@ -169,3 +170,11 @@ def test_old_files_are_loaded_and_a_folder_table_streams(spark, workdir):
     os.utime(os.path.join(folder, "late.parquet"), (0, 0))
     loaded = jobs.recommendations_incremental_load(spark, workdir, os.path.join(workdir, "work"))
     assert loaded.count() == sum(map(len, DELIVERIES)) + len(DELIVERIES[0])
+
+
+def test_partitions_are_written_without_sorting_a_task(spark, workdir):
+    write_file(f"{workdir}/in", "a.parquet", [rec(1, 2, 0.5, 3)], RECOMMENDATION_ARROW)
+    before, seen = spark.conf.get(OPEN_FILES, "0"), []
+    run(file_stream(spark, f"{workdir}/in").writeStream.foreachBatch(lambda batch, _: seen.append(spark.conf.get(OPEN_FILES))),
+        f"{workdir}/checkpoint")
+    assert seen == [MOST_OPEN_FILES] and spark.conf.get(OPEN_FILES, "0") == before != MOST_OPEN_FILES
