@@ -4,6 +4,8 @@ final tables must equal the batch jobs over all files, with no row counted twice
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
 import time
 
 from pyspark.sql import functions as F
@@ -178,3 +180,25 @@ def test_partitions_are_written_without_sorting_a_task(spark, workdir):
     run(file_stream(spark, f"{workdir}/in").writeStream.foreachBatch(lambda batch, _: seen.append(spark.conf.get(OPEN_FILES))),
         f"{workdir}/checkpoint")
     assert seen == [MOST_OPEN_FILES] and spark.conf.get(OPEN_FILES, "0") == before != MOST_OPEN_FILES
+
+
+SMALL_HEAP = """
+import sys
+from pyspark.sql import SparkSession
+from recoflow.streaming.files import file_stream, run
+work = sys.argv[1]
+spark = (SparkSession.builder.master("local[4]").config("spark.driver.memory", "600m").config("spark.ui.enabled", "false")
+         .config("spark.sql.warehouse.dir", work + "/warehouse").getOrCreate())
+spark.range(0, 1000, 1, 4).selectExpr("id", "id % 250 AS day").write.parquet(work + "/in")
+run(file_stream(spark, work + "/in").writeStream.format("parquet").partitionBy("day").option("path", work + "/out"),
+    work + "/checkpoint")
+assert spark.read.parquet(work + "/out").distinct().count() == 1000
+"""
+
+
+def test_many_partitions_are_written_with_a_small_heap(workdir):
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    # A process of its own, because a session's heap is fixed once it has started.
+    env = {k: v for k, v in os.environ.items() if not k.startswith("PYSPARK_GATEWAY")} | {"PYTHONPATH": root}
+    ended = subprocess.run([sys.executable, "-c", SMALL_HEAP, workdir], env=env, capture_output=True, text=True, timeout=300)
+    assert ended.returncode == 0, ended.stderr[-2000:]
